@@ -64,17 +64,27 @@ GREEN_MODEL = TRIP_MODEL_FIELDS + (
 MODELS = {"yellow": YELLOW_MODEL, "green": GREEN_MODEL, "fhv": TRIP_MODEL_FIELDS, "fhvhv": TRIP_MODEL_FIELDS}
 
 
+def column_for(df: DataFrame, name: str) -> str | None:
+    """The frame's column for a model field: its raw name, else its snake_case name."""
+    if name in df.columns:
+        return name
+    snake = snake_case(name)
+    return snake if snake in df.columns else None
+
+
 def _as_double(df: DataFrame, name: str) -> Column:
-    if name not in df.columns:
+    c = column_for(df, name)
+    if c is None:
         return F.lit(None).cast("double")
-    return F.col(name).try_cast("double")
+    return F.col(c).try_cast("double")
 
 
 def converted(df: DataFrame, f: Field) -> Column:
     """The field's value in the model's type; NULL when it does not convert
     exactly (text that is not a number, a fraction in an integer field)."""
     if f.kind == "datetime":
-        return F.col(f.name).cast("timestamp_ntz") if f.name in df.columns else F.lit(None).cast("timestamp_ntz")
+        c = column_for(df, f.name)
+        return F.col(c).cast("timestamp_ntz") if c else F.lit(None).cast("timestamp_ntz")
     d = _as_double(df, f.name)
     if f.kind == "positive_int":
         whole = d.isNotNull() & ~F.isnan(d) & (d == F.floor(d))
@@ -94,7 +104,8 @@ def breaks(df: DataFrame, f: Field) -> Column:
     positive rule; so do text that is not a number, zero and negatives, and
     fractions where a whole number is required."""
     if f.kind == "datetime":
-        return F.lit(True) if f.name not in df.columns else F.col(f.name).isNull()
+        c = column_for(df, f.name)
+        return F.lit(True) if c is None else F.col(c).isNull()
     d = _as_double(df, f.name)
     bad = d.isNull() | F.isnan(d) | (d <= 0)
     if f.kind == "positive_int":

@@ -37,6 +37,7 @@ from feedloom.operators.positions import limit_per_file
 from feedloom.operators.schema import conform, widened_schema
 from feedloom.plans.discovery import plan_files
 from feedloom.sinks import fs
+from feedloom.session import scoped_conf
 from feedloom.sinks.store import Dataset
 from feedloom.sources.feed import with_provenance
 from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL, DEFAULT_CHUNK_SIZE, DEFAULT_DATASET, WRITE_DISPOSITIONS, TableSpec, spec_for
@@ -134,6 +135,16 @@ def ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root:
     """Run one load; see the module docstring.  ``on_published(table)`` is
     called after each table is published and ``on_partition(table, value)``
     after each partition swap (progress hooks)."""
+    if args.validate:
+        # A contract adds one wide filter over every model field; inferring
+        # constraints from it through the renamed columns is exponential, and
+        # the filter gains nothing from it.
+        with scoped_conf(spark, "spark.sql.constraintPropagation.enabled", "false"):
+            return _ingest(spark, feed, listing, args, root, on_published, on_partition)
+    return _ingest(spark, feed, listing, args, root, on_published, on_partition)
+
+
+def _ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root: str, on_published, on_partition) -> LoadResult:
     if args.write_disposition not in WRITE_DISPOSITIONS:
         raise ValueError(f"write_disposition must be one of {WRITE_DISPOSITIONS}")
     categories = tuple(dict.fromkeys(args.categories)) if args.categories else CATEGORIES
