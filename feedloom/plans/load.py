@@ -23,6 +23,7 @@ repeated append of the same run replace rather than double its rows.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,33 +158,48 @@ def _ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root:
     result = LoadResult(dataset=name, run_seq=seq, files=files)
 
     # Prepare every table and check keys before anything is written.
-    prepared = {}
+    wanted = {}
     for cat in categories:
-        spec = spec_for(cat)
         names = [f["file_name"] for f in files if f["category"] == cat and f["available"]]
-        if not names:
-            continue
+        if names:
+            wanted[cat] = names
+    feed.prefetch(wanted)
+    prepared = {}
+    probes = []
+    for cat, names in wanted.items():
+        spec = spec_for(cat)
         rows = prepare_rows(feed, spec, names, args.base_url, args.chunk_size, args.max_items)
         rejected = None
         if args.validate:
             rows, rejected = split_valid(rows, model_violations(rows, MODELS[cat]))
         disposition = effective_disposition(spec, args.write_disposition)
-        part = spec.partition_column
         null_key = null_key_rows(rows, key_columns(spec)) if spec.keyed else F.lit(False)
-        stats = rows.groupBy("filename", part).agg(
-            F.count(F.lit(1)).alias("n"), F.sum(null_key.cast("int")).alias("n_null_key")
-        ).collect()
-        n_null = sum(r["n_null_key"] or 0 for r in stats)
+        probes.append(
+            rows.select(
+                F.lit(cat).alias("table_name"), "filename", F.col(spec.partition_column).alias("part"), null_key.cast("int").alias("null_key")
+            )
+        )
+        prepared[cat] = (spec, names, rows, rejected, disposition)
+    stats_by_table: dict[str, list] = {c: [] for c in prepared}
+    if probes:
+        # One pass over the key columns of every table: rows per file and
+        # partition, and NULL keys.  Column pruning keeps it cheap.
+        for r in reduce(DataFrame.unionByName, probes).groupBy("table_name", "filename", "part").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("null_key").alias("n_null_key")
+        ).collect():
+            stats_by_table[r["table_name"]].append(r)
+    for cat, (spec, names, rows, rejected, disposition) in prepared.items():
+        n_null = sum(r["n_null_key"] or 0 for r in stats_by_table[cat])
         if spec.keyed and disposition == "merge" and n_null:
             raise NullKeyError(f"{n_null} rows of {cat} have a NULL key column; load refused before writing")
-        prepared[cat] = (spec, names, rows, rejected, disposition, stats)
 
-    for cat, (spec, names, rows, rejected, disposition, stats) in prepared.items():
+    for cat, (spec, names, rows, rejected, disposition) in prepared.items():
+        stats = stats_by_table[cat]
         part = spec.partition_column
         before = ds.count(cat)
         if ds.staged(cat, seq) is None:
             batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
-            touched = sorted({r[part] for r in stats if r[part] is not None})
+            touched = sorted({r["part"] for r in stats if r["part"] is not None})
             content, touched, replace_all = _content(ds, cat, batch, spec, disposition, seq, touched)
             ds.stage(cat, seq, content, part, touched, replace_all, args.max_records_per_file)
         ds.publish(cat, seq, on_partition)
@@ -192,12 +208,9 @@ def _ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root:
             _quarantine(ds, cat, rejected, seq)
         if on_published is not None:
             on_published(cat)
-        table = ds.read(cat)
-        written = {
-            r["filename"]: r["n"]
-            for r in table.where(F.col("load_seq") == seq).groupBy("filename").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        after = ds.count(cat)
+        counts = ds.read(cat).groupBy((F.col("load_seq") == seq).alias("mine"), "filename").agg(F.count(F.lit(1)).alias("n")).collect()
+        written = {r["filename"]: r["n"] for r in counts if r["mine"]}
+        after = sum(r["n"] for r in counts)
         extracted: dict[str, int] = {}
         for r in stats:
             extracted[r["filename"]] = extracted.get(r["filename"], 0) + r["n"]

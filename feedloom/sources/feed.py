@@ -36,6 +36,18 @@ class LandedFeed:
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         self.footers = footers
+        self._declared: dict = {}
+
+    def prefetch(self, files: dict[str, list[str]]) -> None:
+        """Work out the declared types of several categories' files in one pass."""
+        if self.footers is None:
+            return
+        names = sorted({f for fs in files.values() for f in fs})
+        rows = unified_schema(self.footers.where(F.col("file_name").isin(names))).collect()
+        for cat, fs in files.items():
+            self._declared[(cat, tuple(fs))] = {
+                r["column_name"]: r["spark_type"] for r in rows if r["category"] == cat
+            }
 
     def raw(self, category: str) -> DataFrame:
         """All delivered rows of a category under their stored names."""
@@ -45,6 +57,9 @@ class LandedFeed:
         """Normalized column name to the type the files' footers reconcile to."""
         if self.footers is None:
             return {}
+        cached = self._declared.get((category, tuple(files) if files is not None else None))
+        if cached is not None:
+            return cached
         decl = self.footers
         if files is not None:
             decl = decl.where(F.col("file_name").isin(files))

@@ -33,6 +33,9 @@ class MonthlyFileFeed:
     def declared_types(self, category: str, files: list[str] | None) -> dict[str, str]:
         return {}
 
+    def prefetch(self, files: dict[str, list[str]]) -> None:
+        return None
+
     def rows(self, category: str, files: list[str] | None = None) -> DataFrame:
         if files is None:
             raise ValueError("name the monthly files to scan")
