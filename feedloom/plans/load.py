@@ -266,3 +266,18 @@ def _quarantine(ds: Dataset, cat: str, rejected: DataFrame, seq: int) -> None:
         ds.stage(table, seq, content, "file_month", touched, replace_all)
     ds.publish(table, seq)
     ds.register(table)
+
+
+def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: str, seq: int) -> None:
+    """Write one prepared batch (see :func:`prepare_rows`) into its table
+    with the given disposition as load ``seq``: stage, publish, register.
+    Repeating it with the same ``seq`` leaves the same table."""
+    disposition = effective_disposition(spec, disposition)
+    part = spec.partition_column
+    if ds.staged(spec.name, seq) is None:
+        touched = sorted(r[0] for r in rows.select(part).distinct().collect() if r[0] is not None)
+        batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
+        content, touched, replace_all = _content(ds, spec.name, batch, spec, disposition, seq, touched)
+        ds.stage(spec.name, seq, content, part, touched, replace_all)
+    ds.publish(spec.name, seq)
+    ds.register(spec.name)
