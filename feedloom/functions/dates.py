@@ -67,16 +67,17 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_to_instant(ts: Column) -> Column:
     """A zone-less wall clock as the instant with that UTC wall clock, for
     event-time operators (watermarks) that need instants.  Independent of
     the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
 
 
 def instant_to_ntz(ts: Column) -> Column:
     """Inverse of :func:`ntz_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())

@@ -66,39 +66,45 @@ def scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def fetch_files(spark: SparkSession, wanted: DataFrame, dest: str, partitions: int | None = None) -> DataFrame:
-    """Copy files to ``dest`` on the executors.
-
-    ``wanted`` has ``file_name`` and ``source_url``.  Each task downloads its
-    files under a temporary name and renames them into place, so a retried
-    task never leaves a partial file; a file already present is not fetched
-    again.  Returns ``file_name, source_url, local_path, n_rows`` with the
-    row count read from the copy's footer.
+    """Copy monthly files to shared storage on the executors.
+
+    ``wanted`` has ``category, file_name, source_url`` (the file's public
+    URL) and ``fetch_url`` (where to read it; the same URL, or a mirror).
+    Each task streams its files to ``dest`` under a temporary name and
+    renames them into place, so a retried task never leaves a partial file;
+    a file already present is not fetched again.  Returns ``category,
+    file_name, source_url, n_rows`` with the row count read from the copy's
+    footer.  ``dest`` may be any URI pyarrow can write (local, HDFS, S3).
     """
     dest = dest.rstrip("/")
-    n = partitions or max(1, min(wanted.rdd.getNumPartitions(), 64))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def copy(batches):
+        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
+        filesystem, root = pafs.FileSystem.from_uri(dest if "://" in dest else os.path.abspath(dest))
+        filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             out = []
-            for name, url in zip(pdf["file_name"], pdf["source_url"]):
-                target = os.path.join(dest, name)
-                if not os.path.exists(target):
-                    os.makedirs(dest, exist_ok=True)
+            for cat, name, source, url in zip(pdf["category"], pdf["file_name"], pdf["source_url"], pdf["fetch_url"]):
+                target = f"{root}/{name}"
+                if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
                     tmp = f"{target}.{uuid.uuid4().hex}.part"
-                    with urllib.request.urlopen(url) as src, open(tmp, "wb") as dst:
+                    with urllib.request.urlopen(url) as src, filesystem.open_output_stream(tmp) as dst:
                         while True:
                             chunk = src.read(1 << 20)
                             if not chunk:
                                 break
                             dst.write(chunk)
-                    os.replace(tmp, target)
-                out.append((name, url, target, pq.ParquetFile(target).metadata.num_rows))
-            yield pd.DataFrame(out, columns=["file_name", "source_url", "local_path", "n_rows"])
-
-    schema = "file_name string, source_url string, local_path string, n_rows bigint"
-    return wanted.select("file_name", "source_url").repartition(n, "file_name").mapInPandas(copy, schema)
+                    filesystem.move(tmp, target)
+                with filesystem.open_input_file(target) as f:
+                    rows = pq.ParquetFile(f).metadata.num_rows
+                out.append((cat, name, source, rows))
+            yield pd.DataFrame(out, columns=["category", "file_name", "source_url", "n_rows"])
+
+    schema = "category string, file_name string, source_url string, n_rows bigint"
+    return wanted.select("category", "file_name", "source_url", "fetch_url").repartition(n, "file_name").mapInPandas(copy, schema)
 
 
 def file_url(path: str) -> str:
