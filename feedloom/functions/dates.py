@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,3 +85,33 @@ def ntz_to_instant(ts: Column) -> Column:
 def instant_to_ntz(ts: Column) -> Column:
     """Inverse of :func:`ntz_to_instant`."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
+
+
+def parse_iso_value(text: str | None) -> dt.datetime | None:
+    """:func:`parse_iso` for one driver-side parameter."""
+    m = re.match(ISO_8601, text or "")
+    if not m:
+        return None
+    parts = [int(x) if x else 0 for x in m.groups()]
+    try:
+        return dt.datetime(*parts)
+    except ValueError:
+        return None
+
+
+def add_months_value(ts: dt.datetime, months: int) -> dt.datetime:
+    """:func:`add_months` for one driver-side value."""
+    y, m = divmod(ts.month - 1 + months, 12)
+    year, month = ts.year + y, m + 1
+    return ts.replace(year=year, month=month, day=min(ts.day, calendar.monthrange(year, month)[1]))
+
+
+def month_steps_value(start: dt.datetime, end: dt.datetime, include_end: bool = True) -> list[dt.datetime]:
+    """:func:`month_steps` for one driver-side period (a load's own arguments)."""
+    out, i = [], 0
+    while True:
+        step = add_months_value(start, i)
+        if step > end or (step == end and not include_end):
+            return out
+        out.append(step)
+        i += 1

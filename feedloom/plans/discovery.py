@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.sources.listing import availability
 from feedloom.sources.requests import bind_requests, manifest
-from feedloom.specs import DEFAULT_BASE_URL
+from feedloom.functions.dates import month_steps_value, parse_iso_value
+from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL, WRITE_DISPOSITIONS, file_name
 
 _REQUEST_SCHEMA = T.StructType(
     [
@@ -44,13 +45,48 @@ def with_availability(files: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def plan_files(spark: SparkSession, listing: DataFrame, categories, start: str, end: str | None, base_url: str = DEFAULT_BASE_URL, include_end: bool = True, disposition: str = "merge") -> list:
-    """Manifest of one load with availability, collected: one row per
-    category and month (bounded by the period, not by the data)."""
-    bound = bind_requests(single_request(spark, categories, start, end, disposition))
-    if not include_end:
-        bound = bound.withColumn("steps", F.filter("steps", lambda s: s["step_at"] < F.col("end_at")))
-    check = bound.select("valid", "error").first()
-    if not check["valid"]:
-        raise InvalidRequest(f"invalid load request: {check['error']}")
-    rows = with_availability(manifest(bound, base_url), listing)
-    return rows.select("category", "month", "file_name", "resource_key", "url", "status_code", "error_text", "available").orderBy("category", "month").collect()
+    """Manifest of one load with availability: one row per category and
+    month, bounded by the period rather than the data.  The load's own
+    arguments are bound on the driver under the same rules as submitted
+    requests; the probe log is reduced in Spark."""
+    cats = list(dict.fromkeys(categories)) if categories else list(CATEGORIES)
+    if any(c not in CATEGORIES for c in cats):
+        raise InvalidRequest("invalid load request: categories")
+    start_at = parse_iso_value(start)
+    if start_at is None:
+        raise InvalidRequest("invalid load request: start")
+    if end is None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        end_at = dt.datetime(now.year, now.month, 1)
+    else:
+        end_at = parse_iso_value(end)
+    if end_at is None:
+        raise InvalidRequest("invalid load request: end")
+    if end_at < start_at:
+        raise InvalidRequest("invalid load request: order")
+    if disposition not in WRITE_DISPOSITIONS:
+        raise InvalidRequest("invalid load request: disposition")
+    months = [s.strftime("%Y-%m") for s in month_steps_value(start_at, end_at, include_end)]
+    wanted = []
+    for c in sorted(cats):
+        for m in months:
+            name = file_name(c, m)
+            wanted.append((c, m, name, f"{c}:{m}", base_url + name))
+    urls = [w[4] for w in wanted]
+    state = {r["object_url"]: r for r in availability(listing).where(F.col("object_url").isin(urls)).collect()}
+    out = []
+    for c, m, name, key, url in wanted:
+        st = state.get(url)
+        out.append(
+            Row(
+                category=c,
+                month=m,
+                file_name=name,
+                resource_key=key,
+                url=url,
+                status_code=st["status_code"] if st else None,
+                error_text=st["error_text"] if st else None,
+                available=bool(st["available"]) if st else False,
+            )
+        )
+    return out

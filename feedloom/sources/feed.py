@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import file_month
-from feedloom.operators.schema import cast_to_declared, normalize_columns, unified_schema
+from feedloom.functions.names import snake_case
+from feedloom.operators.schema import FOOTER_TYPES, cast_to_declared, normalize_columns, unified_schema, unify_type_names
 from feedloom.specs import landed_table_name
 
 
@@ -43,11 +44,15 @@ class LandedFeed:
         if self.footers is None:
             return
         names = sorted({f for fs in files.values() for f in fs})
-        rows = unified_schema(self.footers.where(F.col("file_name").isin(names))).collect()
+        # Footer declarations are metadata: one row per column of each file.
+        rows = self.footers.where(F.col("file_name").isin(names)).select("file_name", "column_name", "type_name").collect()
         for cat, fs in files.items():
-            self._declared[(cat, tuple(fs))] = {
-                r["column_name"]: r["spark_type"] for r in rows if r["category"] == cat
-            }
+            wanted = set(fs)
+            types: dict[str, set] = {}
+            for r in rows:
+                if r["file_name"] in wanted:
+                    types.setdefault(snake_case(r["column_name"]), set()).add(FOOTER_TYPES.get(r["type_name"]))
+            self._declared[(cat, tuple(fs))] = {c: unify_type_names(t) for c, t in types.items()}
 
     def raw(self, category: str) -> DataFrame:
         """All delivered rows of a category under their stored names."""

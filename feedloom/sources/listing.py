@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.urls import is_success, last_segment, strip_query
@@ -17,24 +17,26 @@ from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL
 
 def latest_probes(listing: DataFrame) -> DataFrame:
     """One row per object: its latest probe, plus how often it was probed and
-    whether any probe failed."""
+    whether any probe failed.  One aggregation: the latest probe is the
+    ``max_by`` of an ordering on (probed_at, -status_code)."""
     probes = listing.withColumn("object_url", strip_query(F.col("url")))
-    w = Window.partitionBy("object_url").orderBy(F.col("probed_at").desc(), F.col("status_code").asc())
-    stats = probes.groupBy("object_url").agg(
+    order = F.struct(F.col("probed_at"), (-F.col("status_code")).alias("_neg_status"))
+    probe = F.struct("status_code", "content_length", "last_modified", "error_text")
+    agg = probes.groupBy("object_url").agg(
+        F.max_by(probe, order).alias("_latest"),
         F.count(F.lit(1)).cast("int").alias("n_probes"),
         F.max(F.col("probed_at")).alias("last_probed_at"),
-        F.max(F.when(~is_success(F.col("status_code")), F.lit(True)).otherwise(F.lit(False))).alias("ever_failed"),
+        F.max(~is_success(F.col("status_code"))).alias("ever_failed"),
     )
-    latest = probes.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    return latest.join(stats, "object_url").select(
+    return agg.select(
         "object_url",
         "n_probes",
-        F.col("status_code").cast("int").alias("status_code"),
-        "content_length",
-        F.col("last_modified").cast("timestamp_ntz").alias("last_modified"),
+        F.col("_latest.status_code").cast("int").alias("status_code"),
+        F.col("_latest.content_length").alias("content_length"),
+        F.col("_latest.last_modified").cast("timestamp_ntz").alias("last_modified"),
         F.col("last_probed_at").cast("timestamp_ntz").alias("last_probed_at"),
         "ever_failed",
-        "error_text",
+        F.col("_latest.error_text").alias("error_text"),
     )
 
 
