@@ -91,21 +91,27 @@ def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fingerprint(cols: list[str]):
+    """A 128-bit fingerprint of a row's values: two independently seeded
+    64-bit xxhash values.  NULLs hash alike, so NULL equals NULL."""
+    values = [F.col(f"`{c}`") for c in cols]
+    return F.struct(F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit("second seed"), *values).alias("h2"))
+
+
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly file of every feed: rows, distinct rows, distinct records
-    (all columns but ``file_row``).  Distinctness is computed on a 128-bit
-    fingerprint of the row, so the count needs no shuffle of whole rows."""
+    (all columns but ``file_row``).  Distinctness is counted on row
+    fingerprints, so only 16 bytes per row are shuffled."""
     frames = []
     for c in CATEGORIES:
         df = read_table(spark, tables_dir, f"{c}_trips")
-        record_cols = [x for x in df.columns if x not in ("file_row",)]
-        record = F.to_json(F.struct(*[F.col(x) for x in record_cols]))
+        record_cols = [x for x in df.columns if x != "file_row"]
         frames.append(
             df.select(
                 F.lit(c).alias("category"),
                 "source_file",
-                F.sha2(F.concat_ws("|", record, F.col("file_row").cast("string")), 256).alias("_row"),
-                F.sha2(record, 256).alias("_record"),
+                fingerprint(record_cols + ["file_row"]).alias("_row"),
+                fingerprint(record_cols).alias("_record"),
             )
         )
     rows = reduce(DataFrame.unionByName, frames)

@@ -13,6 +13,7 @@ from feedloom.operators.contracts import YELLOW_MODEL, Rule, apply_model, model_
 from feedloom.operators.positions import chunk_stats, first_rows
 from feedloom.plans.discovery import plan_files
 from feedloom.sources.feed import LandedFeed, with_provenance
+from feedloom.session import new_run_folder
 from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL
 
 
@@ -109,12 +110,18 @@ def with_zone_checks(rows: DataFrame, zones: DataFrame, pu: str, do: str) -> Dat
     ).drop("_pu_id", "_do_id")
 
 
-def validate_custom_rules(spark: SparkSession, tables_dir: str, rules: list[Rule] | None = None) -> DataFrame:
-    """Per yellow file and caller rule (plus ``all``): rows and rows broken."""
+def validate_custom_rules(spark: SparkSession, tables_dir: str, rules: list[Rule] | None = None, quarantine: str | None = None) -> DataFrame:
+    """Per yellow file and caller rule (plus ``all``): rows and rows broken.
+    Rejected rows are written with their broken rules to ``quarantine`` (a
+    new folder under the shared folder by default)."""
     zones = read_table(spark, tables_dir, "taxi_zones")
-    rows = with_zone_checks(read_table(spark, tables_dir, "yellow_trips"), zones, "PULocationID", "DOLocationID")
+    raw = read_table(spark, tables_dir, "yellow_trips")
+    rows = with_zone_checks(raw, zones, "PULocationID", "DOLocationID")
     rules = rules or yellow_rules(zones)
-    tagged = rows.select("source_file", rule_violations(rows, rules).alias("violations"))
+    checked = rows.withColumn("violations", rule_violations(rows, rules))
+    rejected = checked.where(F.size("violations") > 0)
+    rejected.select(*raw.columns, "violations").write.mode("overwrite").parquet(quarantine or new_run_folder(spark, "quarantine") + "/yellow")
+    tagged = checked.select("source_file", "violations")
     names = [r.name for r in rules]
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += [F.sum(F.array_contains("violations", n).cast("bigint")).alias(n) for n in names]
