@@ -101,6 +101,16 @@ def batch_rows(rows: DataFrame, spec: TableSpec, disposition: str) -> DataFrame:
     return rows
 
 
+def clustered(content: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of a keyed table sorted by partition and key inside each write
+    task, so each file's row groups cover narrow key ranges and lookups by
+    key skip most of them.  The dynamic-partition writer sorts by partition
+    anyway; the key is a secondary sort."""
+    if not spec.keyed:
+        return content
+    return content.sortWithinPartitions(spec.partition_column, *key_columns(spec))
+
+
 def effective_disposition(spec: TableSpec, disposition: str) -> str:
     """Merge on a keyless table appends."""
     return "append" if disposition == "merge" and not spec.keyed else disposition
@@ -201,16 +211,19 @@ def _ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root:
             batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
             touched = sorted({r["part"] for r in stats if r["part"] is not None})
             content, touched, replace_all = _content(ds, cat, batch, spec, disposition, seq, touched)
-            ds.stage(cat, seq, content, part, touched, replace_all, args.max_records_per_file)
+            ds.stage(cat, seq, clustered(content, spec), part, touched, replace_all, args.max_records_per_file)
         ds.publish(cat, seq, on_partition)
         result.tables[cat] = ds.register(cat)
         if rejected is not None:
             _quarantine(ds, cat, rejected, seq)
         if on_published is not None:
             on_published(cat)
-        counts = ds.read(cat).groupBy((F.col("load_seq") == seq).alias("mine"), "filename").agg(F.count(F.lit(1)).alias("n")).collect()
-        written = {r["filename"]: r["n"] for r in counts if r["mine"]}
-        after = sum(r["n"] for r in counts)
+        # Rows this run wrote live in the partitions it touched; the table's
+        # total is a metadata-only count.
+        touched_now = sorted({r["part"] for r in stats if r["part"] is not None})
+        mine = ds.read(cat).where(F.col(part).isin(touched_now) & (F.col("load_seq") == seq))
+        written = {r["filename"]: r["n"] for r in mine.groupBy("filename").agg(F.count(F.lit(1)).alias("n")).collect()}
+        after = ds.count(cat)
         extracted: dict[str, int] = {}
         for r in stats:
             extracted[r["filename"]] = extracted.get(r["filename"], 0) + r["n"]
@@ -278,6 +291,6 @@ def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: st
         touched = sorted(r[0] for r in rows.select(part).distinct().collect() if r[0] is not None)
         batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
         content, touched, replace_all = _content(ds, spec.name, batch, spec, disposition, seq, touched)
-        ds.stage(spec.name, seq, content, part, touched, replace_all)
+        ds.stage(spec.name, seq, clustered(content, spec), part, touched, replace_all)
     ds.publish(spec.name, seq)
     ds.register(spec.name)
