@@ -8,7 +8,6 @@ import os
 
 import duckdb
 
-TABLES = None
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
