@@ -174,11 +174,25 @@ def _ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root:
         if names:
             wanted[cat] = names
     feed.prefetch(wanted)
+    persisted: list[DataFrame] = []
+    try:
+        return _load_tables(spark, ds, feed, args, seq, wanted, result, persisted, on_published, on_partition)
+    finally:
+        for df in persisted:
+            df.unpersist()
+
+
+def _load_tables(spark, ds, feed, args, seq, wanted, result, persisted, on_published, on_partition) -> LoadResult:
     prepared = {}
     probes = []
     for cat, names in wanted.items():
         spec = spec_for(cat)
         rows = prepare_rows(feed, spec, names, args.base_url, args.chunk_size, args.max_items)
+        if args.max_items:
+            # A capped batch holds at most max_items * chunk_size rows per
+            # file: keep it rather than recompute the positions per pass.
+            rows = rows.persist()
+            persisted.append(rows)
         rejected = None
         if args.validate:
             rows, rejected = split_valid(rows, model_violations(rows, MODELS[cat]))
