@@ -42,22 +42,47 @@ class MonthlyFileFeed:
         return scan_files(self.spark, [self.path(f) for f in files])
 
 
+# Up to this many files, footers are read on the driver; beyond, on the executors.
+DRIVER_FOOTER_LIMIT = 32
+
+
+def footer_groups(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """Files grouped by identical footer schema.  Many files are read in a
+    Spark job, each task opening its files' footers with pyarrow; the result
+    is one short row per file."""
+    groups: dict[str, list[str]] = defaultdict(list)
+    if len(paths) <= DRIVER_FOOTER_LIMIT:
+        for p in paths:
+            groups[spark.read.parquet(p).schema.json()].append(p)
+        return list(groups.values())
+
+    def read(batches):
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for pdf in batches:
+            out = []
+            for p in pdf["path"]:
+                filesystem, path = pafs.FileSystem.from_uri(p if "://" in p else os.path.abspath(p))
+                with filesystem.open_input_file(path) as f:
+                    out.append((p, pq.read_schema(f).to_string(show_schema_metadata=False)))
+            yield pd.DataFrame(out, columns=["path", "footer"])
+
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(min(len(paths), 64))
+    for r in files.mapInPandas(read, "path string, footer string").collect():
+        groups[r["footer"]].append(r["path"])
+    return list(groups.values())
+
+
 def scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read every row and column of ``paths`` with each file's own schema,
     adding ``source_file`` and ``file_row``; columns are snake_case and
     types widened across files."""
-    groups: dict[str, list[str]] = defaultdict(list)
-    schemas = {}
-    for p in paths:
-        s = spark.read.parquet(p).schema
-        groups[s.json()].append(p)
-        schemas[s.json()] = s
     frames = []
-    for key, group in groups.items():
+    for group in footer_groups(spark, paths):
         df = spark.read.parquet(*group)
-        cols = [c for c in df.columns]
         df = df.select(
-            *cols,
+            *df.columns,
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.row_index").alias("file_row"),
         )

@@ -164,3 +164,15 @@ def test_monthly_files_with_drift(spark, tmp_path):
     got = {r["file_row"] + (100 if r["file_month"] == "2025-01" else 0): (r["cbd_congestion_fee"], r["airport_fee"]) for r in y.collect()}
     assert got == {0: (None, 0.0), 1: (None, 1.75), 100: (0.75, 1.75)}
     assert y.where(F.col("filename") == BASE + "yellow_tripdata_2024-12.parquet").count() == 2
+
+
+def test_footers_read_on_executors_group_like_the_driver(spark, tmp_path, monkeypatch):
+    import feedloom.sources.files as files
+
+    for i, typ in enumerate([pa.int32(), pa.int32(), pa.int64()]):
+        pq.write_table(pa.table({"VendorID": pa.array([1], typ)}), tmp_path / f"yellow_tripdata_2024-0{i + 1}.parquet")
+    paths = sorted(str(p) for p in tmp_path.glob("*.parquet"))
+    on_driver = sorted(sorted(g) for g in files.footer_groups(spark, paths))
+    monkeypatch.setattr(files, "DRIVER_FOOTER_LIMIT", 0)
+    on_executors = sorted(sorted(g) for g in files.footer_groups(spark, paths))
+    assert on_driver == on_executors and len(on_driver) == 2
