@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def nfc(text: Column) -> Column:
+    """Unicode NFC form, so composed and decomposed accents compare equal.
+    The UDF is built here rather than at module level so it travels to the
+    executors by value and needs nothing of this package installed there."""
 
+    @F.pandas_udf(T.StringType())
+    def _nfc(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
-def nfc(text: Column) -> Column:
-    """Unicode NFC form, so composed and decomposed accents compare equal."""
     return _nfc(text)
 
 
