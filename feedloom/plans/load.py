@@ -44,6 +44,10 @@ from feedloom.sources.feed import with_provenance
 from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL, DEFAULT_CHUNK_SIZE, DEFAULT_DATASET, WRITE_DISPOSITIONS, TableSpec, spec_for
 
 
+# Partition value of rows whose pickup time is NULL.
+UNKNOWN_MONTH = "unknown"
+
+
 class NullKeyError(ValueError):
     """A keyed merge met rows with a NULL key column; nothing was written."""
 
@@ -90,7 +94,9 @@ def prepare_rows(feed, spec: TableSpec, files: list[str] | None, base_url: str =
     rows = limit_per_file(rows, chunk_size, max_items)
     rows = with_provenance(rows, base_url)
     if spec.keyed:
-        rows = rows.withColumn("pickup_month", ym(F.col(snake_case(spec.pickup))))
+        # A NULL pickup (possible when keys are not enforced: append, replace)
+        # gets its own named partition rather than Spark's default one.
+        rows = rows.withColumn("pickup_month", F.coalesce(ym(F.col(snake_case(spec.pickup))), F.lit(UNKNOWN_MONTH)))
     return rows
 
 

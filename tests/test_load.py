@@ -176,3 +176,15 @@ def test_footers_read_on_executors_group_like_the_driver(spark, tmp_path, monkey
     monkeypatch.setattr(files, "DRIVER_FOOTER_LIMIT", 0)
     on_executors = sorted(sorted(g) for g in files.footer_groups(spark, paths))
     assert on_driver == on_executors and len(on_driver) == 2
+
+
+def test_append_keeps_rows_without_pickup(spark, tmp_path):
+    rows = yellow_rows("2024-10", 6)
+    rows.append((1, None, None, 5.0, "yellow_tripdata_2024-10.parquet", 999))
+    write_landed(tmp_path, rows, [("B1", T0, None, "fhv_tripdata_2024-10.parquet", 0)])
+    root = str(tmp_path / "wh")
+    args = LoadArgs(start="2024-10-01", end="2024-10-01", categories=("yellow",), write_disposition="append")
+    ingest(spark, LandedFeed(spark, str(tmp_path)), listing(spark, NAMES), args, root)
+    y = Dataset(spark, root, "nyc").read("yellow")
+    assert y.count() == len(rows)
+    assert y.where(F.col("pickup_month") == "unknown").count() == 1
