@@ -135,3 +135,20 @@ def validate_custom_rules(spark: SparkSession, tables_dir: str, rules: list[Rule
     return per_file.select("source_file", stacked, "n_rows").select(
         "source_file", "rule", "n_rows", F.col("n_broken").cast("bigint").alias("n_broken")
     )
+
+
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per yellow file month and record-model field: how many rows break it,
+    and the share of the month's rows, to see which rules drive a validated
+    load's rejections."""
+    from feedloom.functions.dates import file_month
+
+    rows = read_table(spark, tables_dir, "yellow_trips")
+    tagged = rows.select(file_month(F.col("source_file")).alias("file_month"), model_violations(rows, YELLOW_MODEL).alias("v"))
+    per_month = tagged.groupBy("file_month").agg(F.count(F.lit(1)).alias("_n"))
+    broken = tagged.select("file_month", F.explode("v").alias("field")).groupBy("file_month", "field").agg(
+        F.count(F.lit(1)).alias("n_broken")
+    )
+    return broken.join(per_month, "file_month").select(
+        "file_month", "field", "n_broken", (F.col("n_broken") / F.col("_n")).alias("share")
+    )
