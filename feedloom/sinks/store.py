@@ -27,6 +27,9 @@ from feedloom.sinks import fs
 
 
 class Dataset:
+    # Catalog tables this process registered: (database, table) -> (schema, location).
+    _registered: dict = {}
+
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -130,22 +133,26 @@ class Dataset:
         """Create the database when missing and (re)register the table."""
         meta = self.stored(table)
         name = f"`{self.name}`.`{table}`"
+        schema, part = meta
+        if self._registered.get((self.name, table)) == (schema.json(), self.table_path(table)) and self.spark.catalog.tableExists(f"{self.name}.{table}"):
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            return f"{self.name}.{table}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{self.path}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        schema, part = meta
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
             f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{part}`) LOCATION '{self.table_path(table)}'"
         )
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self._registered[(self.name, table)] = (schema.json(), self.table_path(table))
         return f"{self.name}.{table}"
 
     # ---------------------------------------------------------- loads table
     def next_run_seq(self) -> int:
-        if not fs.exists(self.spark, self.loads_path):
-            return 1
-        row = self.spark.read.parquet(self.loads_path).agg(F.max("run_seq")).first()
-        return int(row[0] or 0) + 1
+        """One more than the last run with a report; the loads table is
+        partitioned by run, so its folder names say which runs finished."""
+        runs = [int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, self.loads_path) if d.startswith("run_seq=")]
+        return max(runs, default=0) + 1
 
     def append_report(self, report: DataFrame) -> None:
         """Write one run's report; repeating it replaces that run's rows."""
