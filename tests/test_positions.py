@@ -3,9 +3,11 @@ sharing a file_row, gaps, and runs of copies straddling batch boundaries."""
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedloom.operators.positions import chunk_stats, first_rows
+from feedloom.operators.positions import chunk_stats, first_rows, limit_per_file
 
 
 def _rows():
@@ -56,3 +58,22 @@ def test_positions_do_not_depend_on_partitioning(spark):
     a = sorted(chunk_stats(df.repartition(1), 4).collect())
     b = sorted(chunk_stats(df.repartition(9, F.col("file_row")), 4).collect())
     assert a == b
+
+
+def test_no_cap_keeps_every_row(spark):
+    df = spark.createDataFrame(_rows(), "source_file string, file_row bigint, fare double")
+    assert limit_per_file(df, 2, 0).count() == df.count()
+    assert limit_per_file(df, 2, None).count() == df.count()
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["x_tripdata_2024-01.parquet", "y_tripdata_2024-02.parquet"]), st.integers(0, 40)), min_size=1, max_size=80),
+    st.integers(1, 9),
+    st.integers(1, 6),
+)
+def test_chunks_match_brute_force_for_any_rows(spark, pairs, size, parts):
+    rows = [(f, r, None) for f, r in pairs]
+    df = spark.createDataFrame(rows, "source_file string, file_row bigint, fare double").repartition(parts)
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in chunk_stats(df, size).collect()}
+    assert got == _brute(rows, size)
