@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dates import seconds_between, ym
+from feedloom.functions.dates import file_month, seconds_between, ym
 from feedloom.plans.views import loaded, trips
 from feedloom.sources.feed import LandedFeed
 
@@ -90,19 +90,21 @@ def demand_forecast(spark: SparkSession, tables_dir: str, weeks_of_history: int
     """Next week's hourly pickups per zone: the mean count of the same hour of
     the week over the last ``weeks_of_history`` weeks before the forecast week.
 
-    The forecast week starts on the Monday after the last loaded pickup day
-    of the bulk of the data (the 99.9th percentile pickup time, so a few
-    future-dated rows do not move it)."""
+    The forecast week starts on the first Monday after the last delivered
+    file month, so pickups dated in the future by bad meters do not move it;
+    hours without pickups in the history count as zero."""
     feed = LandedFeed(spark, tables_dir)
     frames = [
         trips(loaded(feed, "yellow"), "yellow"),
         trips(loaded(feed, "green"), "green"),
         trips(feed.rows("fhvhv"), "fhvhv"),
     ]
-    t = reduce(DataFrame.unionByName, [f.select("pickup", "pu_zone") for f in frames]).where(F.col("pu_zone").isNotNull())
-    edge = t.select(F.percentile_approx(F.unix_micros(F.col("pickup").cast("timestamp")), 0.999, 10_000).alias("p")).first()["p"]
-    end = F.date_trunc("WEEK", F.timestamp_micros(F.lit(edge)).cast("timestamp_ntz")).cast("timestamp_ntz") + F.expr("INTERVAL 7 DAYS")
-    start = end - F.make_dt_interval(F.lit(7 * weeks_of_history))
+    t = reduce(DataFrame.unionByName, [f.select("pickup", "pu_zone", "source_file") for f in frames]).where(F.col("pu_zone").isNotNull())
+    last_month = t.agg(F.max(file_month(F.col("source_file")))).first()[0]
+    after = F.add_months(F.to_date(F.lit(last_month + "-01")), 1)
+    monday = F.next_day(F.date_sub(after, 1), "Mon")
+    end = monday.cast("timestamp_ntz")
+    start = F.date_sub(monday, 7 * weeks_of_history).cast("timestamp_ntz")
     recent = t.where((F.col("pickup") >= start) & (F.col("pickup") < end))
     slot = F.date_trunc("HOUR", F.col("pickup")).cast("timestamp_ntz")
     hourly = recent.groupBy(F.col("pu_zone").cast("int").alias("zone_id"), slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
