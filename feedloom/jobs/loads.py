@@ -281,3 +281,12 @@ def keyless_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.dataset().read("fhv").groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
         "disposition_used", F.lit(used)
     )
+
+
+def run_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid submitted load command run in submission order against its
+    destination and dataset; one row per request and table loaded."""
+    from feedloom.plans.requests import run_requests
+
+    job = Loader(spark, tables_dir, "requests")
+    return run_requests(spark, read_table(spark, tables_dir, "load_requests"), job.feed, job.listing, job.root)

@@ -188,3 +188,25 @@ def test_append_keeps_rows_without_pickup(spark, tmp_path):
     y = Dataset(spark, root, "nyc").read("yellow")
     assert y.count() == len(rows)
     assert y.where(F.col("pickup_month") == "unknown").count() == 1
+
+
+def test_requests_run_in_submission_order(spark, feed, tmp_path):
+    from feedloom.plans.requests import run_requests
+
+    f, _ = feed
+    s = dt.datetime(2025, 1, 5)
+    # made-up load commands for the test: a later merge, an earlier append, one with a bad name
+    requests = spark.createDataFrame(
+        [
+            (3, s + dt.timedelta(days=2), ["yellow"], "2024-10-01", "2024-11-01", "merge", None, None, "duckdb", "Trips Archive", False),
+            (1, s, ["yellow", "yellow"], "2024-10-01", "2024-10-01", "append", None, None, "duckdb", "Trips Archive", False),
+            (2, s + dt.timedelta(days=1), ["Yellow"], "2024-10-01", None, None, None, None, "s3", None, False),
+        ],
+        "request_id bigint, submitted_at timestamp_ntz, categories array<string>, start_datetime string, end_datetime string, "
+        "write_disposition string, max_items bigint, chunk_size bigint, destination string, dataset_name string, debug boolean",
+    )
+    got = run_requests(spark, requests, f, listing(spark, NAMES), str(tmp_path / "wh")).orderBy("request_id").collect()
+    assert [(r["request_id"], r["dataset_name"], r["disposition_used"]) for r in got] == [(1, "trips_archive", "append"), (3, "trips_archive", "merge")]
+    assert got[0]["n_rows_written"] == 31 and got[0]["n_rows_after"] == 31
+    # the merge after the append keeps one row per key
+    assert got[1]["n_rows_after"] == Dataset(spark, str(tmp_path / "wh" / "duckdb"), "trips_archive").read("yellow").count()
