@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.dates import file_month, ym
 from feedloom.functions.money import sum_cents
 from feedloom.jobs import read_table
+from feedloom.plans.discovery import site_state
 from feedloom.plans.load import LoadArgs, LoadResult, ingest
 from feedloom.session import new_run_folder
 from feedloom.sinks.store import Dataset
@@ -34,7 +35,7 @@ class Loader:
 
     def __init__(self, spark: SparkSession, tables_dir: str, label: str):
         self.spark = spark
-        self.listing = read_table(spark, tables_dir, "tripdata_listing")
+        self.listing = site_state(read_table(spark, tables_dir, "tripdata_listing"))
         self.feed = LandedFeed(spark, tables_dir, read_table(spark, tables_dir, "footer_columns"))
         self.root = new_run_folder(spark, label)
 

@@ -36,6 +36,12 @@ def single_request(spark: SparkSession, categories, start: str, end: str | None,
     return spark.createDataFrame([row], _REQUEST_SCHEMA)
 
 
+def site_state(listing: DataFrame) -> DataFrame:
+    """The probe log reduced to one row of state per object, kept for reuse
+    by several loads (one small row per object the site was probed for)."""
+    return availability(listing).cache()
+
+
 def with_availability(files: DataFrame, listing: DataFrame) -> DataFrame:
     """Join manifest rows (``url``) to the latest probe of their object."""
     state = availability(listing)
@@ -73,7 +79,9 @@ def plan_files(spark: SparkSession, listing: DataFrame, categories, start: str,
             name = file_name(c, m)
             wanted.append((c, m, name, f"{c}:{m}", base_url + name))
     urls = [w[4] for w in wanted]
-    state = {r["object_url"]: r for r in availability(listing).where(F.col("object_url").isin(urls)).collect()}
+    # ``listing`` may already be reduced to object state (see :func:`site_state`).
+    reduced = listing if "available" in listing.columns else availability(listing)
+    state = {r["object_url"]: r for r in reduced.where(F.col("object_url").isin(urls)).collect()}
     out = []
     for c, m, name, key, url in wanted:
         st = state.get(url)
