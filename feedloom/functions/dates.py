@@ -34,7 +34,12 @@ def parse_iso(text: Column) -> Column:
 
 def month_start(ts: Column) -> Column:
     """First instant of the month of a zone-less timestamp."""
-    return F.date_trunc("MONTH", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def hour_start(ts: Column) -> Column:
+    """The zone-less timestamp truncated to its hour."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def add_months(ts: Column, months: Column) -> Column:
@@ -67,24 +72,45 @@ def file_category(file_name: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end`` (negative when end is earlier,
+    truncated toward zero)."""
+    return ((epoch_micros(end) - epoch_micros(start)) / 1_000_000).cast("long")
+
+
+# Zone-less timestamps are wall clocks.  The arithmetic below uses only their
+# date and time-of-day fields, so results never depend on the session time
+# zone (daylight-saving changes included).
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less wall clock."""
+    days = F.datediff(F.to_date(ts), F.to_date(F.lit("1970-01-01"))).cast("long")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * 1_000_000
+    micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return days * _MICROS_PER_DAY + clock + micros
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def from_epoch_micros(micros: Column) -> Column:
+    """Inverse of :func:`epoch_micros`."""
+    days = F.floor(micros / _MICROS_PER_DAY).cast("long")
+    rest = micros - days * _MICROS_PER_DAY
+    day = F.date_add(F.to_date(F.lit("1970-01-01")), days.cast("int"))
+    hour = F.floor(rest / 3_600_000_000).cast("int")
+    minute = F.floor((rest % 3_600_000_000) / 60_000_000).cast("int")
+    second = ((rest % 60_000_000) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)
 
 
 def ntz_to_instant(ts: Column) -> Column:
     """A zone-less wall clock as the instant with that UTC wall clock, for
-    event-time operators (watermarks) that need instants.  Independent of
-    the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
+    event-time operators (watermarks) that need instants."""
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def instant_to_ntz(ts: Column) -> Column:
     """Inverse of :func:`ntz_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
+    return from_epoch_micros(F.unix_micros(ts))
 
 
 def parse_iso_value(text: str | None) -> dt.datetime | None:

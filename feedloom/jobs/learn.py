@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.dates import file_month, seconds_between, ym
+from feedloom.functions.dates import file_month, hour_start, seconds_between, ym
 from feedloom.plans.views import loaded, trips
 from feedloom.sources.feed import LandedFeed
 
@@ -106,12 +106,10 @@ def demand_forecast(spark: SparkSession, tables_dir: str, weeks_of_history: int
     end = monday.cast("timestamp_ntz")
     start = F.date_sub(monday, 7 * weeks_of_history).cast("timestamp_ntz")
     recent = t.where((F.col("pickup") >= start) & (F.col("pickup") < end))
-    slot = F.date_trunc("HOUR", F.col("pickup")).cast("timestamp_ntz")
+    slot = hour_start(F.col("pickup"))
     hourly = recent.groupBy(F.col("pu_zone").cast("int").alias("zone_id"), slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     how = ((F.weekday("slot") * 24) + F.hour("slot")).alias("hour_of_week")
     mean = hourly.groupBy("zone_id", how).agg((F.sum("n") / F.lit(weeks_of_history)).alias("predicted_pickups"))
-    return mean.select(
-        "zone_id",
-        (end + F.make_dt_interval(F.lit(0), F.col("hour_of_week"))).alias("forecast_hour"),
-        "predicted_pickups",
-    )
+    day = F.date_add(monday, (F.col("hour_of_week") / 24).cast("int"))
+    at = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), (F.col("hour_of_week") % 24).cast("int"), F.lit(0), F.lit(0))
+    return mean.select("zone_id", at.alias("forecast_hour"), "predicted_pickups")
