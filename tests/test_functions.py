@@ -72,3 +72,23 @@ def test_month_steps(spark):
     assert errors[8] == "categories" and months[8] == [dt.datetime(2024, 10, 1)]
     assert errors[9] == "disposition"
     assert errors[1] is None
+
+
+def test_time_arithmetic_ignores_the_session_time_zone(spark):
+    from feedloom.functions.dates import from_epoch_micros, epoch_micros, hour_start, instant_to_ntz, ntz_to_instant, seconds_between
+    from feedloom.session import scoped_conf
+
+    # wall clocks around a daylight-saving change in New York
+    rows = [(dt.datetime(2025, 3, 9, 1, 30, 15, 250000), dt.datetime(2025, 3, 9, 3, 10)), (dt.datetime(2024, 11, 3, 1, 59), dt.datetime(2024, 11, 3, 1, 1))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+        with scoped_conf(spark, "spark.sql.session.timeZone", zone):
+            got = df.select(
+                seconds_between(F.col("a"), F.col("b")),
+                hour_start(F.col("a")),
+                instant_to_ntz(ntz_to_instant(F.col("a"))),
+                from_epoch_micros(epoch_micros(F.col("b"))),
+            ).collect()
+        assert [tuple(r) for r in got] == [
+            (int((b - a).total_seconds()), a.replace(minute=0, second=0, microsecond=0), a, b) for a, b in rows
+        ]
