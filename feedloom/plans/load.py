@@ -122,8 +122,11 @@ def effective_disposition(spec: TableSpec, disposition: str) -> str:
     return "append" if disposition == "merge" and not spec.keyed else disposition
 
 
-def _content(ds: Dataset, table: str, batch: DataFrame, spec: TableSpec, disposition: str, seq: int, touched: list[str]):
-    """New content of the partitions a batch touches, and which those are."""
+def _content(ds: Dataset, table: str, batch: DataFrame, spec: TableSpec, disposition: str, seq: int, touched: list[str], batch_keys: DataFrame | None = None):
+    """New content of the partitions a batch touches, and which those are.
+    ``batch_keys`` (the distinct keys and partitions of the batch) may come
+    from the rows before deduplication: the same keys, found by a key-only
+    aggregation instead of a second pass of the survivor window."""
     part = spec.partition_column
     if disposition == "replace" or not ds.exists(table):
         return batch, touched, disposition == "replace"
@@ -140,7 +143,8 @@ def _content(ds: Dataset, table: str, batch: DataFrame, spec: TableSpec, disposi
         old = target.where(F.col(part).isin(touched))
     if disposition == "merge":
         keys = key_columns(spec)
-        kept = old.join(batch.select(*keys, part), keys + [part], "left_anti")
+        replaced = batch_keys if batch_keys is not None else batch.select(*keys, part)
+        kept = old.join(replaced, keys + [part], "left_anti")
     else:
         kept = old.where(F.col("load_seq") != F.lit(seq))
     order = [f.name for f in schema.fields if f.name != part] + [part]
@@ -230,7 +234,8 @@ def _load_tables(spark, ds, feed, args, seq, wanted, result, persisted, on_publi
         if ds.staged(cat, seq) is None:
             batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
             touched = sorted({r["part"] for r in stats if r["part"] is not None})
-            content, touched, replace_all = _content(ds, cat, batch, spec, disposition, seq, touched)
+            keys = rows.select(*key_columns(spec), part).distinct() if spec.keyed else None
+            content, touched, replace_all = _content(ds, cat, batch, spec, disposition, seq, touched, keys)
             ds.stage(cat, seq, clustered(content, spec), part, touched, replace_all, args.max_records_per_file)
         ds.publish(cat, seq, on_partition)
         result.tables[cat] = ds.register(cat)
@@ -310,7 +315,8 @@ def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: st
     if ds.staged(spec.name, seq) is None:
         touched = sorted(r[0] for r in rows.select(part).distinct().collect() if r[0] is not None)
         batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
-        content, touched, replace_all = _content(ds, spec.name, batch, spec, disposition, seq, touched)
+        keys = rows.select(*key_columns(spec), part).distinct() if spec.keyed else None
+        content, touched, replace_all = _content(ds, spec.name, batch, spec, disposition, seq, touched, keys)
         ds.stage(spec.name, seq, clustered(content, spec), part, touched, replace_all)
     ds.publish(spec.name, seq)
     ds.register(spec.name)
