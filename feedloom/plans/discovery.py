@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.sources.listing import availability
-from feedloom.sources.requests import bind_requests, manifest
 from feedloom.functions.dates import month_steps_value, parse_iso_value
 from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL, WRITE_DISPOSITIONS, file_name
 
