@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import exact_dedup, html_text, language, license_scan, pieces, quality, url_filter
+from feedloom.llm import decontaminate, exact_dedup, html_text, jaccard_join, language, license_scan, pieces, quality, url_filter
 from feedloom.llm.columns import held_out
 
 
@@ -62,3 +62,14 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     model = language.fit_languages(docs.where(~held_out("doc_id")))
     return language.identify_language(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with the share of the item that they hold."""
+    leaks = decontaminate.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return leaks.select("doc_id", F.col("item").alias("item_id"), "coverage", F.size("tiles").cast("long").alias("n_runs"))

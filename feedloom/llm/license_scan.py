@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.columns import id_and_text, id_type
+from feedloom.llm.words import WORD_BYTES
 
 PHRASES = {
     "gpl": "gnu general public license",
@@ -41,9 +42,6 @@ NOTICES = {
 }
 """Wording by which a text or file is put under a licence."""
 
-WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-"""For bytes.translate: lower-cases A-Z and blanks whatever cannot be in a word."""
-
 MARKUP = re.compile(r"<<(optional|end|any) *(\d*)-?(\d*)>>|([^\s<]+)")
 
 
