@@ -29,7 +29,7 @@ from feedloom.llm.words import shingle_hashes, word_hashes
 
 PERCENT = 80
 """Least similarity: shared shingles as a share of all shingles of both texts."""
-SKETCH_BITS = 22
+SKETCH_BITS = 24
 """Shingles are counted in so many (a power of two) buckets. Only speed depends on it."""
 SKETCH_PARTS = 256
 BLOCK_SETS = 512
@@ -130,19 +130,14 @@ def compare_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> li
 def compare_blocks(members: DataFrame, texts: DataFrame, kind: str, percent: int) -> DataFrame:
     """Links within each ``block`` of ``members``, whose ``label`` tells what is connected already."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array([shingle_set(text.as_py()).tobytes() for text in batch["text"]], pa.binary())], ["id", "shingles"])
-
     def compare(rows: pa.Table) -> pa.Table:
         labels = np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
-        links = compare_sets([np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()], labels, percent)
+        links = compare_sets([shingle_set(text) for text in rows["text"].to_pylist()], labels, percent)
         ends = ([x for x, _ in links], [x for _, x in links])
         return pa.table({name: rows["id"].take(pa.array(x, pa.int64())) for name, x in zip("ab", ends, strict=True)})
 
-    wanted = members.select("id").distinct().checkpoint()
-    sets = join_on_ids(texts, wanted, "id", "left_semi").mapInArrow(read, f"id {kind}, shingles binary")
-    return members.join(sets, "id").groupBy("block").applyInArrow(compare, f"a {kind}, b {kind}")
+    # Texts are moved, not sets: compressed they are half as large as their shingles' hashes.
+    return join_on_ids(texts, members.checkpoint(), "id", "inner").groupBy("block").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -162,8 +157,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copies = sizes.join(first.where("equal > 1"), "data").where("id <> first").select("id", "first").checkpoint()
     distinct = join_on_ids(texts, copies.select("id"), "id", "left_anti")
 
-    index = rare_shingles(distinct, kind, levels, percent).checkpoint()
-    lists = index_lists(index).checkpoint()
+    lists = index_lists(rare_shingles(distinct, kind, levels, percent)).checkpoint()
     blocks = F.ceil(F.col("n") / BLOCK_SETS)
     in_block = F.when(F.col("n") > BLOCK_SETS, F.pmod(F.xxhash64("id"), blocks)).otherwise(0)
     members = lists.select("list", "id", "n", in_block.alias("at"))
