@@ -5,11 +5,12 @@ so an index of those finds every candidate. The work is cut down by what is
 known of the sets' relations:
 
 * Equal sets have equal answers: one of them is compared.
-* Index lists with the same members are compared once. Long lists are cut into
-  blocks, and a set skips all whose size rules them out.
+* Index lists of similar sets have nearly the same members. Lists with the same
+  most typical member are merged into one group and compared once. Long groups
+  are cut into blocks, and a set skips all whose size rules them out.
 * Sets already known to hang together need no comparison with each other. The
-  most typical set of a list goes first and goes to every block, so of a large
-  group of near copies each is compared with it and few with anything else.
+  typical set goes first and goes to every block of its group, so of many near
+  copies each is compared with it and few with anything else.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ SKETCH_BITS = 24
 """Shingles are counted in so many (a power of two) buckets. Only speed depends on it."""
 SKETCH_PARTS = 256
 BLOCK_SETS = 512
-"""Most sets of an index list that one task compares with as many others."""
+"""Most sets of a group that one task compares with as many others."""
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -96,13 +97,20 @@ def rare_shingles(texts: DataFrame, kind: str, levels: np.ndarray, percent: int)
     return texts.mapInArrow(read, f"id {kind}, shingle long")
 
 
-def index_lists(index: DataFrame) -> DataFrame:
-    """The sets (``id``) of each index list (``list``) of two or more, lists with equal members once."""
+def index_groups(index: DataFrame) -> DataFrame:
+    """The sets (``id``) that share index lists, grouped by the most typical set of each list (``centre``), and the groups' sizes ``n``.
+
+    Any two sets of a list are in a group together.
+    """
     lists = index.groupBy("shingle").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"), F.min("id").alias("low"), F.max("id").alias("high"))
     lists = lists.where("n > 1").groupBy("n", "members", "low", "high").agg(F.min("shingle").alias("shingle")).checkpoint()
-    pairs = lists.where("n = 2").select(F.col("shingle").alias("list"), F.explode(F.array("low", "high")).alias("id"), "n")
-    longer = join_on_ids(index, lists.where("n > 2").select("shingle", "n"), "shingle", "inner")
-    return pairs.union(longer.select(F.col("shingle").alias("list"), "id", "n"))
+    pairs = lists.where("n = 2").select("shingle", F.explode(F.array("low", "high")).alias("id"))
+    longer = join_on_ids(index, lists.where("n > 2").select("shingle"), "shingle", "left_semi")
+    entries = pairs.union(longer.select("shingle", "id")).checkpoint()
+    often = entries.groupBy("id").agg(F.count("*").alias("lists"))
+    centres = entries.join(often, "id").groupBy("shingle").agg(F.max_by("id", F.struct("lists", "id")).alias("centre"))
+    members = entries.join(centres, "shingle").select("centre", "id").distinct().checkpoint()
+    return members.join(members.groupBy("centre").agg(F.count("*").alias("n")), "centre")
 
 
 def compare_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -157,31 +165,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copies = sizes.join(first.where("equal > 1"), "data").where("id <> first").select("id", "first").checkpoint()
     distinct = join_on_ids(texts, copies.select("id"), "id", "left_anti")
 
-    lists = index_lists(rare_shingles(distinct, kind, levels, percent)).checkpoint()
+    groups = index_groups(rare_shingles(distinct, kind, levels, percent)).checkpoint()
     blocks = F.ceil(F.col("n") / BLOCK_SETS)
-    in_block = F.when(F.col("n") > BLOCK_SETS, F.pmod(F.xxhash64("id"), blocks)).otherwise(0)
-    members = lists.select("list", "id", "n", in_block.alias("at"))
-
-    # The set that is in most lists is the most typical one: it joins each block of its long lists.
-    long = members.where(F.col("n") > BLOCK_SETS)
-    often = members.groupBy("id").agg(F.count("*").alias("lists"))
-    centres = long.join(often, "id").groupBy("list", "n").agg(F.max_by("id", F.struct("lists", "id")).alias("id"))
-    everywhere = centres.select("list", "id", "n", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("at"))
-    first_round = members.union(everywhere).distinct().select(F.struct("list", "at").alias("block"), "id", F.col("id").alias("label"))
+    members = groups.withColumn("at", F.pmod(F.xxhash64("id"), blocks))
+    everywhere = groups.select("centre", "n").distinct().select("centre", F.col("centre").alias("id"), "n", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("at"))
+    first_round = members.union(everywhere).distinct().select(F.struct("centre", "at").alias("block"), "id", F.col("id").alias("label"))
     links = compare_blocks(first_round, distinct, kind, percent).checkpoint()
     components = connected_components(links)
 
+    long = members.where(F.col("n") > BLOCK_SETS)
     if not long.isEmpty():
-        # Of a long list, whatever is not connected to most of it is compared with each of its blocks.
-        components = components.checkpoint()
-        labelled = long.join(components, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
-        main = labelled.groupBy("list", "label").agg(F.count("*").alias("rows")).groupBy("list").agg(F.max_by("label", F.struct("rows", "label")).alias("main"))
-        apart = labelled.join(main, "list").where("label <> main")
-        groups = apart.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("groups"))
-        group = F.pmod(F.xxhash64("id", "list"), F.col("groups"))
-        queries = apart.join(groups, "list").select("list", group.alias("group"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("at"), "id", "label")
-        against = labelled.join(groups, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "at", "id", "label")
-        second_round = queries.union(against).distinct().select(F.struct("list", "group", "at").alias("block"), "id", "label")
+        # Of a long group, whatever is not connected to most of it is compared with each of its blocks.
+        labelled = long.join(components, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component").checkpoint()
+        main = labelled.groupBy("centre", "label").agg(F.count("*").alias("rows")).groupBy("centre").agg(F.max_by("label", F.struct("rows", "label")).alias("main"))
+        apart = labelled.join(main, "centre").where("label <> main")
+        parts = apart.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
+        each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+        queries = apart.join(parts, "centre").select("centre", F.pmod(F.xxhash64("id", "centre"), "parts").alias("part"), each(blocks).alias("at"), "id", "label")
+        against = labelled.join(parts, "centre").select("centre", each(F.col("parts")).alias("part"), "at", "id", "label")
+        second_round = queries.union(against).distinct().select(F.struct("centre", "part", "at").alias("block"), "id", "label")
         links = links.union(compare_blocks(second_round, distinct, kind, percent)).checkpoint()
         components = connected_components(links)
 
