@@ -36,6 +36,9 @@ SKETCH_PARTS = 256
 BLOCK_SETS = 512
 """Most sets of a group that one task compares with as many others."""
 
+RANGES = 1024
+"""Ranges of hash values over which a set's outline counts its shingles."""
+
 
 def shingle_set(text: bytes) -> np.ndarray:
     """The distinct shingles, sorted. Words end at ASCII white space; A-Z are lower-cased."""
@@ -113,6 +116,35 @@ def index_groups(index: DataFrame) -> DataFrame:
     return members.join(members.groupBy("centre").agg(F.count("*").alias("n")), "centre")
 
 
+def promising(groups: DataFrame, texts: DataFrame, kind: str, percent: int) -> DataFrame:
+    """Without the sets that cannot be similar to any other of their group, by the sets' outlines.
+
+    Two sets share at most the smaller of their counts in each range of hash
+    values. Outlines are a fraction of a text's size, so texts that share only
+    a few lines are sorted out before any text is moved. Groups of more than
+    one block pass as they are.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outlines = [np.bincount((shingle_set(text) >> np.uint64(54)).astype(np.int64), minlength=RANGES).astype(np.uint32).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["centre"], batch["id"], batch["n"], pa.array(outlines, pa.binary())], ["centre", "id", "n", "outline"])
+
+    def sort_out(rows: pa.Table) -> pa.Table:
+        outlines = np.array([np.frombuffer(x, np.uint32) for x in rows["outline"].to_pylist()]).astype(np.int64)
+        sizes, kept = outlines.sum(axis=1), np.zeros(len(outlines), bool)
+        for at in range(len(outlines)):
+            common = np.minimum(outlines[at], outlines).sum(axis=1)
+            near = 100 * common >= percent * (sizes[at] + sizes - common)
+            near[at] = False
+            kept[at] = near.any()
+        return rows.select(["centre", "id", "n"]).filter(pa.array(kept))
+
+    short, columns = F.col("n") <= BLOCK_SETS, ["centre", "id", "n"]
+    outlined = join_on_ids(texts, groups.where(short), "id", "inner").select(*columns, "text").mapInArrow(read, f"centre {kind}, id {kind}, n long, outline binary")
+    return groups.where(~short).select(*columns).union(outlined.groupBy("centre").applyInArrow(sort_out, f"centre {kind}, id {kind}, n long"))
+
+
 def compare_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between the sets, enough to connect all that hang together; sets with equal labels do already."""
     sizes = np.array([len(x) for x in sets])
@@ -165,7 +197,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copies = sizes.join(first.where("equal > 1"), "data").where("id <> first").select("id", "first").checkpoint()
     distinct = join_on_ids(texts, copies.select("id"), "id", "left_anti")
 
-    groups = index_groups(rare_shingles(distinct, kind, levels, percent)).checkpoint()
+    groups = promising(index_groups(rare_shingles(distinct, kind, levels, percent)).checkpoint(), distinct, kind, percent).checkpoint()
     blocks = F.ceil(F.col("n") / BLOCK_SETS)
     members = groups.withColumn("at", F.pmod(F.xxhash64("id"), blocks))
     everywhere = groups.select("centre", "n").distinct().select("centre", F.col("centre").alias("id"), "n", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("at"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontaminate, exact_dedup, html_text, jaccard_join, language, license_scan, pieces, quality, url_filter
+from feedloom.llm import decontaminate, exact_dedup, html_text, jaccard_join, language, license_scan, passages, pieces, quality, url_filter
 from feedloom.llm.columns import held_out
 
 
@@ -73,3 +73,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold benchmark items, with the share of the item that they hold."""
     leaks = decontaminate.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return leaks.select("doc_id", F.col("item").alias("item_id"), "coverage", F.size("tiles").cast("long").alias("n_runs"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents took over from an earlier one."""
+    found = passages.repeated_passages(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.col("start").alias("start_word"), (F.col("end") - F.col("start")).alias("n_words"), F.col("other").alias("other_id"), F.col("other_start").alias("other_start_word"), "similarity")
