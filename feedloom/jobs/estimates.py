@@ -86,7 +86,13 @@ def skewed_keys_approx(spark: SparkSession, tables_dir: str, share: float = 0.01
 
 
 def sample_trips_per_file(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of every yellow file: each row kept
-    independently with probability ``fraction`` under a fixed seed."""
-    t = read_table(spark, tables_dir, "yellow_trips").select("source_file", "file_row", "fare_amount")
-    return t.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible sample of every yellow file: each row is kept
+    independently with probability ``fraction``.
+
+    A hash of the seed, the row's place and, for repeated rows, the copy's
+    number decides, so the sample does not depend on how files are split."""
+    columns = ["source_file", "file_row", "fare_amount"]
+    rows = read_table(spark, tables_dir, "yellow_trips").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    each = rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    chance = F.pmod(F.xxhash64(F.lit(seed), "source_file", "file_row", "copy"), F.lit(1_000_000))
+    return each.where(chance < fraction * 1_000_000).select(*columns)

@@ -93,8 +93,9 @@ def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fingerprint(cols: list[str]):
     """A 128-bit fingerprint of a row's values: two independently seeded
-    64-bit xxhash values.  NULLs hash alike, so NULL equals NULL."""
+    64-bit xxhash values.  NULL equals NULL, and which columns are NULL counts."""
     values = [F.col(f"`{c}`") for c in cols]
+    values.append(F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values]))
     return F.struct(F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit("second seed"), *values).alias("h2"))
 
 

@@ -88,11 +88,12 @@ def zone_demand_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> Da
 
 def demand_forecast(spark: SparkSession, tables_dir: str, weeks_of_history: int = 8) -> DataFrame:
     """Next week's hourly pickups per zone: the mean count of the same hour of
-    the week over the last ``weeks_of_history`` weeks before the forecast week.
+    the week over the last ``weeks_of_history`` complete weeks of history.
 
     The forecast week starts on the first Monday after the last delivered
     file month, so pickups dated in the future by bad meters do not move it;
-    hours without pickups in the history count as zero."""
+    hours without pickups in the history count as zero.  Every zone of the
+    history has all 168 hours."""
     feed = LandedFeed(spark, tables_dir)
     frames = [
         trips(loaded(feed, "yellow"), "yellow"),
@@ -103,13 +104,16 @@ def demand_forecast(spark: SparkSession, tables_dir: str, weeks_of_history: int
     last_month = t.agg(F.max(file_month(F.col("source_file")))).first()[0]
     after = F.add_months(F.to_date(F.lit(last_month + "-01")), 1)
     monday = F.next_day(F.date_sub(after, 1), "Mon")
-    end = monday.cast("timestamp_ntz")
-    start = F.date_sub(monday, 7 * weeks_of_history).cast("timestamp_ntz")
+    last_monday = F.date_sub(F.next_day(after, "Mon"), 7)
+    end = last_monday.cast("timestamp_ntz")
+    start = F.date_sub(last_monday, 7 * weeks_of_history).cast("timestamp_ntz")
     recent = t.where((F.col("pickup") >= start) & (F.col("pickup") < end))
     slot = hour_start(F.col("pickup"))
     hourly = recent.groupBy(F.col("pu_zone").cast("int").alias("zone_id"), slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
     how = ((F.weekday("slot") * 24) + F.hour("slot")).alias("hour_of_week")
     mean = hourly.groupBy("zone_id", how).agg((F.sum("n") / F.lit(weeks_of_history)).alias("predicted_pickups"))
+    hours = mean.select("zone_id").distinct().withColumn("hour_of_week", F.explode(F.sequence(F.lit(0), F.lit(167))))
+    mean = hours.join(mean, ["zone_id", "hour_of_week"], "left").fillna({"predicted_pickups": 0.0})
     day = F.date_add(monday, (F.col("hour_of_week") / 24).cast("int"))
     at = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), (F.col("hour_of_week") % 24).cast("int"), F.lit(0), F.lit(0))
     return mean.select("zone_id", at.alias("forecast_hour"), "predicted_pickups")

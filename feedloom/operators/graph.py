@@ -1,114 +1,48 @@
 """Graph operators over weighted edge lists ``src, dst, w``.
 
-Zone graphs are small (a few hundred nodes), but nothing in the data bounds
-them.  Each operator counts the edges first: up to ``LOCAL_EDGE_LIMIT`` the
-whole edge list is solved exactly in one task (one pandas group), beyond it
-the iteration runs as DataFrame joins and aggregations.
+Each step is a join and an aggregation of the edge table, so graphs of any size
+are spread over the cluster; every few steps a checkpoint cuts the lineage.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.session import shared_folder
 
-LOCAL_EDGE_LIMIT = 2_000_000
-
-
-def _one_group(edges: DataFrame) -> DataFrame:
-    return edges.withColumn("_g", F.lit(0))
+STEPS_PER_CHECKPOINT = 5
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
     """``node, rank``: the PageRank fixed point of a weighted directed graph
     whose nodes are every ``src`` and ``dst``; nodes without out-edges spread
-    their rank evenly; ranks sum to 1."""
-    edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
-    n_edges = edges.count()
-    if n_edges <= LOCAL_EDGE_LIMIT:
-        return _pagerank_local(edges, damping, tol, max_iter)
-    return _pagerank_spark(edges, damping, tol, max_iter)
-
+    their rank evenly; ranks sum to 1.
 
-def _pagerank_local(edges: DataFrame, damping: float, tol: float, max_iter: int) -> DataFrame:
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]))
-        idx = {v: i for i, v in enumerate(nodes)}
-        n = len(nodes)
-        s = pdf["src"].map(idx).to_numpy()
-        d = pdf["dst"].map(idx).to_numpy()
-        w = pdf["w"].to_numpy(dtype=float)
-        out = np.bincount(s, weights=w, minlength=n)
-        dangling = out == 0
-        r = np.full(n, 1.0 / n)
-        for _ in range(max_iter):
-            flow = np.bincount(d, weights=r[s] * w / out[s], minlength=n)
-            nxt = (1 - damping) / n + damping * (flow + r[dangling].sum() / n)
-            done = np.abs(nxt - r).sum() < tol
-            r = nxt
-            if done:
-                break
-        return pd.DataFrame({"node": nodes, "rank": r / r.sum()})
-
-    schema = f"node {edges.schema['src'].dataType.simpleString()}, rank double"
-    return _one_group(edges).groupBy("_g").applyInPandas(lambda pdf: solve(pdf.drop(columns="_g")), schema)
-
-
-def _pagerank_spark(edges: DataFrame, damping: float, tol: float, max_iter: int) -> DataFrame:
+    Both that and the random jump add the same amount to every node, so the
+    ranks are found up to a factor with an amount of 1, and scaled at the end."""
     shared_folder(edges.sparkSession)
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
-    n = nodes.count()
-    out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    share = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
-    has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    for i in range(max_iter):
-        dangling = ranks.join(has_out, "node", "left").where(F.col("_has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
-        flow = ranks.join(share, ranks["node"] == share["src"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("flow"))
-        nxt = nodes.join(flow, nodes["node"] == flow["dst"], "left").select(
-            "node", ((1 - damping) / n + damping * (F.coalesce("flow", F.lit(0.0)) + dangling / n)).alias("rank")
-        ).checkpoint()
-        delta = nxt.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = nxt
-        if delta < tol:
+    edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
+    share = edges.join(edges.groupBy("src").agg(F.sum("w").alias("out")), "src").select("src", "dst", (damping * F.col("w") / F.col("out")).alias("p")).checkpoint()
+    nodes = share.select(F.col("src").alias("node")).union(share.select("dst")).distinct().checkpoint()
+    ranks = nodes.withColumn("rank", F.lit(1.0))
+    for _ in range(0, max_iter, STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_CHECKPOINT):
+            before = ranks.withColumnRenamed("rank", "old")
+            flow = share.join(ranks, share["src"] == ranks["node"]).groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("flow"))
+            ranks = nodes.join(flow, "node", "left").select("node", (1 + F.coalesce("flow", F.lit(0.0))).alias("rank"))
+        ranks = ranks.join(before, "node").checkpoint()
+        total, moved = ranks.agg(F.sum("rank"), F.sum(F.abs(F.col("rank") - F.col("old")))).first()
+        ranks = ranks.select("node", "rank")
+        if not total or moved < tol * total:
             break
-    return ranks
+    return ranks.withColumn("rank", F.col("rank") / F.lit(total))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: undirected components of the edge list, each
     named by its smallest node."""
     edges = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    if edges.count() <= LOCAL_EDGE_LIMIT:
-        return _components_local(edges)
-    return _components_spark(edges)
-
-
-def _components_local(edges: DataFrame) -> DataFrame:
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        parent: dict = {}
-
-        def find(x):
-            while parent.setdefault(x, x) != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        for a, b in zip(pdf["src"], pdf["dst"]):
-            ra, rb = find(a), find(b)
-            if ra != rb:
-                parent[max(ra, rb)] = min(ra, rb)
-        nodes = list(parent)
-        return pd.DataFrame({"node": nodes, "component": [find(x) for x in nodes]})
-
-    t = edges.schema["src"].dataType.simpleString()
-    return _one_group(edges).groupBy("_g").applyInPandas(lambda pdf: solve(pdf.drop(columns="_g")), f"node {t}, component {t}")
-
-
-def _components_spark(edges: DataFrame) -> DataFrame:
     shared_folder(edges.sparkSession)
     both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("component")).checkpoint()

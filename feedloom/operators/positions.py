@@ -6,9 +6,9 @@ repeated copies of a row.  A row's position is then the number of rows of its
 file with a smaller ``file_row`` plus its place among its copies.
 
 That count is a running sum over each file.  A file can be arbitrarily large,
-so the sum is not taken in one task per file: distinct ``(file, file_row)``
-pairs are range-partitioned, each partition sums locally, and a small table of
-per-partition totals (at most partitions + files rows) supplies the offsets.
+so the sum is not taken in one task per file: each range of RANGE_ROWS values of
+``file_row`` sums on its own, and a small table of the ranges' totals supplies
+the offsets.
 """
 
 from __future__ import annotations
@@ -16,21 +16,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.specs import DEFAULT_CHUNK_SIZE
 
-def row_counts_with_offsets(df: DataFrame, file_col: str = "source_file", row_col: str = "file_row", partitions: int | None = None) -> DataFrame:
+RANGE_ROWS = 65_536
+
+
+def row_counts_with_offsets(df: DataFrame, file_col: str = "source_file", row_col: str = "file_row") -> DataFrame:
     """One row per ``(file, file_row)``: ``n_copies`` and ``before``, the
     number of rows of the file with a smaller ``file_row``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(file_col, row_col).agg(F.count(F.lit(1)).alias("n_copies"))
-    ranged = counts.repartitionByRange(n, file_col, row_col).withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid", file_col).orderBy(row_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = counts.withColumn("_range", F.floor(F.col(row_col) / RANGE_ROWS))
+    local = Window.partitionBy(file_col, "_range").orderBy(row_col).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.coalesce(F.sum("n_copies").over(local), F.lit(0)))
-    totals = ranged.groupBy("_pid", file_col).agg(F.sum("n_copies").alias("_total"))
-    earlier = Window.partitionBy(file_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(file_col, "_range").agg(F.sum("n_copies").alias("_total"))
+    earlier = Window.partitionBy(file_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total")
-    # offsets has at most (partitions + files) rows: range partitions are contiguous in (file, row) order.
-    return ranged.join(F.broadcast(offsets), ["_pid", file_col]).select(
+    return ranged.join(offsets, [file_col, "_range"]).select(
         file_col, row_col, "n_copies", (F.col("_local") + F.col("_offset")).cast("bigint").alias("before")
     )
 
@@ -78,7 +79,7 @@ def first_rows(df: DataFrame, max_rows: int, file_col: str = "source_file", row_
 
 def limit_per_file(df: DataFrame, chunk_size: int | None, max_items: int | None, file_col: str = "source_file", row_col: str = "file_row") -> DataFrame:
     """Cap extraction to the first ``max_items`` batches of each file;
-    ``None`` or ``0`` means no cap."""
+    ``None`` or ``0`` means no cap, and the default batch size."""
     if not max_items:
         return df
-    return first_rows(df, int(max_items) * int(chunk_size or 0), file_col, row_col)
+    return first_rows(df, int(max_items) * int(chunk_size or DEFAULT_CHUNK_SIZE), file_col, row_col)

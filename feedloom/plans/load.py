@@ -16,8 +16,8 @@
 Keyed tables are partitioned by pickup month, so a key lives in exactly one
 partition and a merge rewrites only the months its batch touches.  Keyless
 tables are partitioned by file month and ``merge`` appends to them.  Every
-row carries the ``load_seq`` of the run that wrote it, which makes a
-repeated append of the same run replace rather than double its rows.
+row carries the ``load_seq`` of the run that wrote it.  A run that was
+stopped is completed by the next one with the same arguments.
 """
 
 from __future__ import annotations
@@ -145,11 +145,14 @@ def _content(ds: Dataset, table: str, batch: DataFrame, spec: TableSpec, disposi
         keys = key_columns(spec)
         replaced = batch_keys if batch_keys is not None else batch.select(*keys, part)
         kept = old.join(replaced, keys + [part], "left_anti")
+    elif widened:
+        kept = old
     else:
-        kept = old.where(F.col("load_seq") != F.lit(seq))
+        kept = None  # an append adds files and leaves the stored ones alone
     order = [f.name for f in schema.fields if f.name != part] + [part]
     schema = T.StructType([schema[n] for n in order])
-    return conform(kept, schema).unionByName(conform(batch, schema)), touched, False
+    batch = conform(batch, schema)
+    return batch if kept is None else conform(kept, schema).unionByName(batch), touched, False
 
 
 def ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root: str, on_published=None, on_partition=None) -> LoadResult:
@@ -173,8 +176,8 @@ def _ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root:
         spec_for(c)
     name = f"{args.dataset}_dev_{uuid.uuid4().hex[:8]}" if args.debug else args.dataset
     ds = Dataset(spark, root, name)
-    seq = ds.next_run_seq()
     files = plan_files(spark, listing, categories, args.start, args.end, args.base_url, args.include_end, args.write_disposition)
+    seq = ds.begin_run(repr((args, [f["file_name"] for f in files if f["available"]])))
     result = LoadResult(dataset=name, run_seq=seq, files=files)
 
     # Prepare every table and check keys before anything is written.
@@ -230,14 +233,17 @@ def _load_tables(spark, ds, feed, args, seq, wanted, result, persisted, on_publi
     for cat, (spec, names, rows, rejected, disposition) in prepared.items():
         stats = stats_by_table[cat]
         part = spec.partition_column
+        ds.finish_others(cat, seq)
         before = ds.count(cat)
-        if ds.staged(cat, seq) is None:
+        done = ds.published(cat, seq)
+        if not done and ds.staged(cat, seq) is None:
             batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
             touched = sorted({r["part"] for r in stats if r["part"] is not None})
             keys = rows.select(*key_columns(spec), part).distinct() if spec.keyed else None
             content, touched, replace_all = _content(ds, cat, batch, spec, disposition, seq, touched, keys)
-            ds.stage(cat, seq, clustered(content, spec), part, touched, replace_all, args.max_records_per_file)
-        ds.publish(cat, seq, on_partition)
+            ds.stage(cat, seq, clustered(content, spec), part, touched, replace_all, args.max_records_per_file, _adds(ds, cat, content, disposition))
+        if not done:
+            ds.publish(cat, seq, on_partition)
         result.tables[cat] = ds.register(cat)
         if rejected is not None:
             _quarantine(ds, cat, rejected, seq)
@@ -249,7 +255,7 @@ def _load_tables(spark, ds, feed, args, seq, wanted, result, persisted, on_publi
         mine = ds.read(cat).where(F.col(part).isin(touched_now) & (F.col("load_seq") == seq))
         written = {r["filename"]: r["n"] for r in mine.groupBy("filename").agg(F.count(F.lit(1)).alias("n")).collect()}
         after = ds.count(cat)
-        extracted: dict[str, int] = {}
+        extracted = {args.base_url + name: 0 for name in names}  # files without a valid row are reported too
         for r in stats:
             extracted[r["filename"]] = extracted.get(r["filename"], 0) + r["n"]
         for filename in sorted(extracted):
@@ -299,24 +305,42 @@ def _quarantine(ds: Dataset, cat: str, rejected: DataFrame, seq: int) -> None:
     batch = rejected.withColumn("load_seq", F.lit(seq))
     months = [r[0] for r in batch.select("file_month").distinct().collect()]
     spec = TableSpec(name=table, primary_key=(), pickup="", dropoff="")
+    ds.finish_others(table, seq)
+    if ds.published(table, seq):
+        return
     if ds.staged(table, seq) is None:
         content, touched, replace_all = _content(ds, table, batch, spec, "append", seq, months)
-        ds.stage(table, seq, content, "file_month", touched, replace_all)
+        ds.stage(table, seq, content, "file_month", touched, replace_all, add=_adds(ds, table, content, "append"))
     ds.publish(table, seq)
     ds.register(table)
 
 
+def _adds(ds: Dataset, table: str, content: DataFrame, disposition: str) -> bool:
+    """Whether ``content`` is only what an append adds: the stored files stay unless a column's type has grown."""
+    if disposition != "append" or not ds.exists(table):
+        return False
+    stored = {f.name: f.dataType for f in ds.stored(table)[0].fields}
+    return all(stored.get(f.name, f.dataType) == f.dataType for f in content.schema.fields)
+
+
 def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: str, seq: int) -> None:
     """Write one prepared batch (see :func:`prepare_rows`) into its table
     with the given disposition as load ``seq``: stage, publish, register.
     Repeating it with the same ``seq`` leaves the same table."""
     disposition = effective_disposition(spec, disposition)
     part = spec.partition_column
+    ds.finish_others(spec.name, seq)
+    if ds.published(spec.name, seq):
+        return
     if ds.staged(spec.name, seq) is None:
-        touched = sorted(r[0] for r in rows.select(part).distinct().collect() if r[0] is not None)
+        null_key = null_key_rows(rows, key_columns(spec)) if spec.keyed and disposition == "merge" else F.lit(False)
+        found = rows.groupBy(part).agg(F.count_if(null_key).alias("n_null")).collect()
+        if n_null := sum(r["n_null"] for r in found):
+            raise NullKeyError(f"{n_null} rows of {spec.name} have a NULL key column; batch refused before writing")
+        touched = sorted(r[part] for r in found if r[part] is not None)
         batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
         keys = rows.select(*key_columns(spec), part).distinct() if spec.keyed else None
         content, touched, replace_all = _content(ds, spec.name, batch, spec, disposition, seq, touched, keys)
-        ds.stage(spec.name, seq, clustered(content, spec), part, touched, replace_all)
+        ds.stage(spec.name, seq, clustered(content, spec), part, touched, replace_all, add=_adds(ds, spec.name, content, disposition))
     ds.publish(spec.name, seq)
     ds.register(spec.name)

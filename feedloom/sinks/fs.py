@@ -58,6 +58,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return str(data)
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files right under ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(p) if st.isFile()]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -8,15 +8,19 @@ Layout under ``{root}/{dataset}``::
                                         appeared read it as NULL)
     _staging/{table}/load-{seq}/...      output of a load before publishing
     _loads/run_seq=.../                 the loads table (one report per run)
+    _runs/{seq}-{request}               numbers given out, and for which request
+    _published/{table}-{seq}            loads whose output is in the table
 
 A load computes the new content of every partition it touches and writes it
 under ``_staging``.  Publishing swaps staged partition folders into the
 table; a ``_READY`` marker lists them, so a publish stopped half way is
-completed by the next attempt instead of being recomputed or doubled.
+completed by the next attempt instead of being recomputed or doubled.  An
+append adds its files to the table's folders and leaves the others alone.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +80,7 @@ class Dataset:
         text = fs.read_text(self.spark, f"{self.stage_path(table, seq)}/_READY")
         return json.loads(text) if text else None
 
-    def stage(self, table: str, seq: int, content: DataFrame, partition: str, partitions: list[str], replace_all: bool, max_records_per_file: int = 0) -> dict:
+    def stage(self, table: str, seq: int, content: DataFrame, partition: str, partitions: list[str], replace_all: bool, max_records_per_file: int = 0, add: bool = False) -> dict:
         """Write the new content of ``partitions`` under staging and mark it ready."""
         path = self.stage_path(table, seq)
         writer = content.write.mode("overwrite").partitionBy(partition)
@@ -90,6 +94,7 @@ class Dataset:
             "partition": partition,
             "partitions": sorted(partitions),
             "replace_all": replace_all,
+            "add": add,
             "schema": json.loads(schema.json()),
         }
         fs.write_text(self.spark, f"{path}/_READY", json.dumps(ready))
@@ -111,15 +116,25 @@ class Dataset:
                     fs.delete(self.spark, f"{target}/{d}")
         for value in ready["partitions"]:
             staged_dir = f"{stage}/{part}={value}"
-            if fs.exists(self.spark, staged_dir):
+            if ready["add"]:
+                for name in fs.list_files(self.spark, staged_dir):
+                    fs.rename(self.spark, f"{staged_dir}/{name}", f"{target}/{part}={value}/{name}")
+            elif fs.exists(self.spark, staged_dir):
                 fs.delete(self.spark, f"{target}/{part}={value}")
                 fs.rename(self.spark, staged_dir, f"{target}/{part}={value}")
-                if on_partition is not None:
-                    on_partition(table, value)
+            else:
+                continue
+            if on_partition is not None:
+                on_partition(table, value)
         meta = {"schema": ready["schema"], "partition": part}
         fs.write_text(self.spark, f"{target}/_schema.json", json.dumps(meta))
+        fs.write_text(self.spark, f"{self.path}/_published/{table}-{seq}", "")
         fs.delete(self.spark, stage)
 
+    def published(self, table: str, seq: int) -> bool:
+        """Whether load ``seq`` has brought all of its output into the table."""
+        return fs.exists(self.spark, f"{self.path}/_published/{table}-{seq}")
+
     def pending(self, table: str) -> list[int]:
         """Loads of ``table`` that were staged but not fully published."""
         out = []
@@ -128,6 +143,13 @@ class Dataset:
                 out.append(int(d[5:]))
         return sorted(out)
 
+    def finish_others(self, table: str, seq: int) -> None:
+        """Complete what stopped loads had staged for ``table`` before load
+        ``seq`` builds on it: their staged partitions fit the table as it was."""
+        for other in self.pending(table):
+            if other != seq:
+                self.publish(table, other)
+
     # -------------------------------------------------------------- catalog
     def register(self, table: str) -> str:
         """Create the database when missing and (re)register the table."""
@@ -148,11 +170,21 @@ class Dataset:
         return f"{self.name}.{table}"
 
     # ---------------------------------------------------------- loads table
-    def next_run_seq(self) -> int:
-        """One more than the last run with a report; the loads table is
-        partitioned by run, so its folder names say which runs finished."""
-        runs = [int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, self.loads_path) if d.startswith("run_seq=")]
-        return max(runs, default=0) + 1
+    def begin_run(self, request: str, once: bool = False) -> int:
+        """The number of a load, which no other load of the dataset has.
+
+        A load that was stopped before its report keeps its number when the
+        same ``request`` comes again, and so completes what it had staged.
+        With ``once`` a request has one number for good, reported or not."""
+        mark = hashlib.sha256(request.encode()).hexdigest()[:16]
+        reported = {int(d.split("=", 1)[1]) for d in fs.list_dirs(self.spark, self.loads_path) if d.startswith("run_seq=")}
+        begun = {int(name.split("-")[0]): name.split("-")[1] for name in fs.list_files(self.spark, f"{self.path}/_runs") if not name.startswith(".")}
+        for seq in sorted(begun, reverse=True):
+            if begun[seq] == mark and (once or seq not in reported):
+                return seq
+        seq = max([0, *begun, *reported]) + 1
+        fs.write_text(self.spark, f"{self.path}/_runs/{seq}-{mark}", "")
+        return seq
 
     def append_report(self, report: DataFrame) -> None:
         """Write one run's report; repeating it replaces that run's rows."""

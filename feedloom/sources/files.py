@@ -42,19 +42,10 @@ class MonthlyFileFeed:
         return scan_files(self.spark, [self.path(f) for f in files])
 
 
-# Up to this many files, footers are read on the driver; beyond, on the executors.
-DRIVER_FOOTER_LIMIT = 32
-
-
 def footer_groups(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """Files grouped by identical footer schema.  Many files are read in a
-    Spark job, each task opening its files' footers with pyarrow; the result
-    is one short row per file."""
+    """Files grouped by identical footer schema.  Tasks open the footers with
+    pyarrow; the result is one short row per file."""
     groups: dict[str, list[str]] = defaultdict(list)
-    if len(paths) <= DRIVER_FOOTER_LIMIT:
-        for p in paths:
-            groups[spark.read.parquet(p).schema.json()].append(p)
-        return list(groups.values())
 
     def read(batches):
         import pyarrow.fs as pafs
@@ -68,7 +59,7 @@ def footer_groups(spark: SparkSession, paths: list[str]) -> list[list[str]]:
                     out.append((p, pq.read_schema(f).to_string(show_schema_metadata=False)))
             yield pd.DataFrame(out, columns=["path", "footer"])
 
-    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(min(len(paths), 64))
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths))
     for r in files.mapInPandas(read, "path string, footer string").collect():
         groups[r["footer"]].append(r["path"])
     return list(groups.values())
@@ -122,6 +113,8 @@ def fetch_files(spark: SparkSession, wanted: DataFrame, dest: str, partitions: i
                             if not chunk:
                                 break
                             dst.write(chunk)
+                    with filesystem.open_input_file(tmp) as f:
+                        pq.ParquetFile(f)  # fails for a truncated download, which then never takes the file's place
                     filesystem.move(tmp, target)
                 with filesystem.open_input_file(target) as f:
                     rows = pq.ParquetFile(f).metadata.num_rows

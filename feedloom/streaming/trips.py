@@ -43,13 +43,19 @@ def hourly_counts(stream: DataFrame, pickup: str, fare: str) -> DataFrame:
 def watermarked_counts(stream: DataFrame, pickup: str, delay: str = "6 hours", window: str = "1 hour") -> DataFrame:
     """Rows per pickup window, with an event-time watermark: a window is
     emitted once the watermark passes its end, and rows arriving after that
-    are dropped, so state stays bounded."""
-    ev = ntz_to_instant(F.col(pickup))
+    are dropped, so state stays bounded.
+
+    A meter with a wrong clock can date a pickup after its file's month.  Such
+    a row is not counted, and moves the watermark no further than the month's
+    end, so that the next files' rows are not taken for late."""
+    ev, month_end = ntz_to_instant(F.col(pickup)), F.add_months(F.to_date(file_month(F.col("source_file"))), 1)
+    month_end = ntz_to_instant(month_end.cast("timestamp_ntz")) - F.expr("INTERVAL 1 SECOND")
     return (
-        stream.withColumn("_ev", ev)
+        stream.withColumn("_own", ev <= month_end).withColumn("_ev", F.least(ev, month_end))
         .withWatermark("_ev", delay)
         .groupBy(F.window("_ev", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.count_if("_own").alias("n_rows"))
+        .where("n_rows > 0")
         .select(instant_to_ntz(F.col("w.start")).alias("window_start"), instant_to_ntz(F.col("w.end")).alias("window_end"), "n_rows")
     )
 
@@ -124,8 +130,8 @@ class FileArrivalStats:
 
 class StreamingMerge:
     """``foreachBatch`` writer merging each batch of new files into its
-    category table of a dataset, as load ``batch_id + 1``.  The load's staged
-    publish makes a replayed batch leave the table as one run does."""
+    category table of a dataset, each as a load of its own.  A replayed batch
+    keeps its load's number and so leaves the table as one run does."""
 
     def __init__(self, ds: Dataset, spec: TableSpec, base_url: str = DEFAULT_BASE_URL, disposition: str = "merge"):
         self.ds, self.spec, self.base_url, self.disposition = ds, spec, base_url, disposition
@@ -133,7 +139,9 @@ class StreamingMerge:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         feed = _BatchFeed(batch)
         rows = prepare_rows(feed, self.spec, None, self.base_url)
-        publish_batch(self.ds, self.spec, rows, self.disposition, batch_id + 1)
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        seq = self.ds.begin_run(f"stream {query} into {self.spec.name}, batch {batch_id}", once=True)
+        publish_batch(self.ds, self.spec, rows, self.disposition, seq)
         files = rows.select("filename").distinct()
         _write_batch_partition(files, f"{self.ds.path}/_stream_files/{self.spec.name}", batch_id)
 

@@ -153,3 +153,18 @@ def test_debug_runs_use_fresh_datasets(spark, sf001):
     for r in rows:
         per_run.setdefault(r["table_name"], set()).add(r["n_rows"])
     assert all(len(v) == 1 for v in per_run.values())
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    from feedloom.session import scoped_conf
+
+    whole = sorted(map(tuple, estimates.sample_trips_per_file(spark, sf001).collect()))
+    with scoped_conf(spark, "spark.sql.files.maxPartitionBytes", "20k"):
+        assert sorted(map(tuple, estimates.sample_trips_per_file(spark, sf001).collect())) == whole
+
+
+def test_a_null_that_moves_between_columns_makes_another_row(spark):
+    from feedloom.jobs.keys import fingerprint
+
+    rows = spark.createDataFrame([(None, 5.0), (5.0, None), (None, 5.0)], "a double, b double")
+    assert rows.select(fingerprint(["a", "b"])).distinct().count() == 2

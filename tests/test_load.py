@@ -166,16 +166,57 @@ def test_monthly_files_with_drift(spark, tmp_path):
     assert y.where(F.col("filename") == BASE + "yellow_tripdata_2024-12.parquet").count() == 2
 
 
-def test_footers_read_on_executors_group_like_the_driver(spark, tmp_path, monkeypatch):
-    import feedloom.sources.files as files
+def test_files_are_grouped_by_footer(spark, tmp_path):
+    from feedloom.sources.files import footer_groups
 
     for i, typ in enumerate([pa.int32(), pa.int32(), pa.int64()]):
         pq.write_table(pa.table({"VendorID": pa.array([1], typ)}), tmp_path / f"yellow_tripdata_2024-0{i + 1}.parquet")
     paths = sorted(str(p) for p in tmp_path.glob("*.parquet"))
-    on_driver = sorted(sorted(g) for g in files.footer_groups(spark, paths))
-    monkeypatch.setattr(files, "DRIVER_FOOTER_LIMIT", 0)
-    on_executors = sorted(sorted(g) for g in files.footer_groups(spark, paths))
-    assert on_driver == on_executors and len(on_driver) == 2
+    assert sorted(sorted(g) for g in footer_groups(spark, paths)) == [paths[:2], paths[2:]]
+
+
+def test_another_load_after_a_stopped_one_keeps_both(spark, feed, tmp_path):
+    f, _ = feed
+    root = str(tmp_path / "wh")
+
+    def stop(table, value):
+        raise RuntimeError("stopped")
+
+    october = LoadArgs(start="2024-10-01", end="2024-10-01", categories=("yellow",), write_disposition="append")
+    november = LoadArgs(start="2024-11-01", end="2024-11-01", categories=("yellow",), write_disposition="append")
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest(spark, f, listing(spark, NAMES), october, root, on_partition=stop)
+    ingest(spark, f, listing(spark, NAMES), november, root)
+    ingest(spark, f, listing(spark, NAMES), october, root)
+    counts = {r["filename"]: r["count"] for r in Dataset(spark, root, "nyc").read("yellow").groupBy("filename").count().collect()}
+    assert counts == {BASE + NAMES[0]: 31, BASE + NAMES[1]: 31}
+
+
+def test_append_leaves_stored_files_alone(spark, feed, tmp_path):
+    f, _ = feed
+    args = LoadArgs(start="2024-10-01", end="2024-10-01", categories=("fhv",))
+    ds = Dataset(spark, str(tmp_path / "wh"), "nyc")
+    ingest(spark, f, listing(spark, NAMES), args, ds.root)
+    before = set(ds.read("fhv").inputFiles())
+    ingest(spark, f, listing(spark, NAMES), args, ds.root)
+    assert before < set(ds.read("fhv").inputFiles()) and ds.count("fhv") == 12
+
+
+def test_stream_adds_to_a_loaded_table_and_refuses_null_keys(spark, feed, tmp_path):
+    from feedloom.specs import spec_for
+    from feedloom.streaming.trips import StreamingMerge
+
+    f, tables = feed
+    ds = Dataset(spark, str(tmp_path / "wh"), "nyc")
+    ingest(spark, f, listing(spark, NAMES), LoadArgs(start="2024-10-01", end="2024-10-01", categories=("fhv",)), ds.root)
+    rows = spark.read.parquet(f"{tables}/fhv_trips.parquet").limit(1)
+    merge = StreamingMerge(ds, spec_for("fhv"))
+    merge(rows, 0)
+    merge(rows, 0)  # replayed after a failure
+    assert ds.count("fhv") == 7
+    yellow = spark.read.parquet(f"{tables}/yellow_trips.parquet").withColumn("VendorID", F.lit(None).cast("bigint"))
+    with pytest.raises(NullKeyError):
+        StreamingMerge(ds, spec_for("yellow"))(yellow, 0)
 
 
 def test_append_keeps_rows_without_pickup(spark, tmp_path):

@@ -77,3 +77,8 @@ def test_chunks_match_brute_force_for_any_rows(spark, pairs, size, parts):
     df = spark.createDataFrame(rows, "source_file string, file_row bigint, fare double").repartition(parts)
     got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in chunk_stats(df, size).collect()}
     assert got == _brute(rows, size)
+
+
+def test_a_cap_without_batch_size_uses_the_default(spark):
+    rows = spark.range(62).selectExpr("'f' AS source_file", "id AS file_row")
+    assert limit_per_file(rows, None, 2).count() == 62
