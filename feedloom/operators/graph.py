@@ -14,7 +14,7 @@ from feedloom.session import shared_folder
 STEPS_PER_CHECKPOINT = 5
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
     """``node, rank``: the PageRank fixed point of a weighted directed graph
     whose nodes are every ``src`` and ``dst``; nodes without out-edges spread
     their rank evenly; ranks sum to 1.
@@ -25,16 +25,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     share = edges.join(edges.groupBy("src").agg(F.sum("w").alias("out")), "src").select("src", "dst", (damping * F.col("w") / F.col("out")).alias("p")).checkpoint()
     nodes = share.select(F.col("src").alias("node")).union(share.select("dst")).distinct().checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0))
+    ranks = nodes.withColumn("rank", F.lit(1 / (1 - damping)))  # their mean where every node has out-edges
     for _ in range(0, max_iter, STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):
             before = ranks.withColumnRenamed("rank", "old")
             flow = share.join(ranks, share["src"] == ranks["node"]).groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("flow"))
             ranks = nodes.join(flow, "node", "left").select("node", (1 + F.coalesce("flow", F.lit(0.0))).alias("rank"))
         ranks = ranks.join(before, "node").checkpoint()
-        total, moved = ranks.agg(F.sum("rank"), F.sum(F.abs(F.col("rank") - F.col("old")))).first()
-        ranks = ranks.select("node", "rank")
-        if not total or moved < tol * total:
+        n, total, old, moved = ranks.agg(F.count("rank"), F.sum("rank"), F.sum("old"), F.sum(F.abs(F.col("rank") - F.col("old")))).first()
+        # The sum of all ranks settles slowly; what the last step changed it by tells where it will end.
+        scale = n / (n + old - total) if n else 1.0
+        ranks = ranks.select("node", (1 + scale * (F.col("rank") - 1)).alias("rank"))
+        if not n or moved < tol * total:
             break
     return ranks.withColumn("rank", F.col("rank") / F.lit(total))
 
