@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import seconds_between, ym
 from feedloom.functions.money import sum_cents
+from feedloom.functions.text import name_key
 from feedloom.jobs import read_table
 from feedloom.plans.views import all_trips, loaded, trips
 from feedloom.sources.feed import LandedFeed
@@ -154,3 +157,28 @@ def shared_ride_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn(
         "match_rate", F.when(F.col("n_shared_requests") > 0, F.col("n_matched") / F.col("n_shared_requests"))
     )
+
+
+def unified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded trips of all categories with common columns and the names of
+    their zones, as a base for analyses that span the feeds."""
+    feed, tips = _feed(spark, tables_dir), {"yellow": "tip_amount", "green": "tip_amount", "fhvhv": "tips"}
+    frames = []
+    for category in CATEGORIES:
+        tip = F.col(tips[category]) if category in tips else F.lit(None)
+        frames.append(
+            trips(loaded(feed, category), category).select(
+                "category", "source_file", "file_row", "pickup", "dropoff", "pu_zone", "do_zone", "distance", "fare", tip.cast("double").alias("tip_amount")
+            )
+        )
+    out = reduce(DataFrame.unionByName, frames)
+    zones = read_table(spark, tables_dir, "taxi_zones").select(F.col("LocationID").cast("bigint").alias("id"), name_key(F.col("Borough")).alias("borough"), name_key(F.col("Zone")).alias("zone"))
+    for side, column in (("pickup", "pu_zone"), ("dropoff", "do_zone")):
+        whole = F.when(F.col(column) == F.floor(column), F.col(column).cast("bigint"))
+        names = zones.select(*[F.col(c).alias(f"{side}_zone_id" if c == "id" else f"{side}_{c}") for c in zones.columns])
+        out = out.withColumn(f"{side}_zone_id", whole).join(names, f"{side}_zone_id", "left")
+    return out.select(
+        "category", "source_file", "file_row", F.col("pickup").alias("pickup_datetime"), F.col("dropoff").alias("dropoff_datetime"),
+        "pickup_zone_id", "pickup_borough", "pickup_zone", "dropoff_zone_id", "dropoff_borough", "dropoff_zone",
+        F.col("distance").alias("trip_miles"), F.col("fare").alias("fare_amount"), "tip_amount",
+    )

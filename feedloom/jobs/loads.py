@@ -18,11 +18,12 @@ from feedloom.functions.dates import file_month
 from feedloom.functions.money import sum_cents
 from feedloom.jobs import read_table
 from feedloom.plans.discovery import site_state
+from feedloom.plans import withdraw
 from feedloom.plans.load import LoadArgs, LoadResult, ingest
 from feedloom.session import new_run_folder
 from feedloom.sinks.store import Dataset
 from feedloom.sources.feed import LandedFeed
-from feedloom.specs import CATEGORIES
+from feedloom.specs import CATEGORIES, YELLOW
 
 START, END = "2024-10-01", "2025-03-01"
 
@@ -284,6 +285,28 @@ def keyless_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def withdraw_file(spark: SparkSession, tables_dir: str, month: str = "2025-01") -> DataFrame:
+    """Yellow merged, then one monthly file withdrawn as faulty: rows gone and
+    earlier rows brought back, per pickup month."""
+    job, name = Loader(spark, tables_dir, "withdraw-file"), f"yellow_tripdata_{month}.parquet"
+    job.run(categories=("yellow",))
+    ds = job.dataset()
+    stored = F.count(F.lit(1)).alias("n_rows_before"), F.count_if(F.col("source_file") == name).alias("n_from_file")
+    before = ds.read("yellow").groupBy("pickup_month").agg(*stored).checkpoint()
+    withdraw.withdraw_file(ds, job.feed, YELLOW, name)
+    after = ds.read("yellow").groupBy("pickup_month").agg(F.count(F.lit(1)).alias("n_after"), sum_cents(F.col("fare_amount")).alias("cents"))
+    left = F.coalesce("n_after", F.lit(0).cast("bigint"))
+    removed = F.col("n_rows_before") - left
+    return before.join(after, "pickup_month", "left").select(
+        "pickup_month",
+        "n_rows_before",
+        removed.alias("n_removed"),
+        (F.col("n_from_file") - removed).alias("n_restored"),
+        left.alias("n_rows_after"),
+        F.coalesce("cents", F.lit(0).cast("bigint")).alias("fare_cents_after"),
+    )
+
+
 def run_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid submitted load command run in submission order against its
     destination and dataset; one row per request and table loaded."""

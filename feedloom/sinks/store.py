@@ -87,6 +87,7 @@ class Dataset:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(path)
+        emptied = [] if add else [v for v in partitions if not fs.exists(self.spark, f"{path}/{partition}={v}")]
         data_schema = T.StructType([f for f in content.schema.fields if f.name != partition])
         part_type = content.schema[partition].dataType
         schema = T.StructType(list(data_schema.fields) + [T.StructField(partition, part_type, True)])
@@ -95,6 +96,7 @@ class Dataset:
             "partitions": sorted(partitions),
             "replace_all": replace_all,
             "add": add,
+            "emptied": emptied,
             "schema": json.loads(schema.json()),
         }
         fs.write_text(self.spark, f"{path}/_READY", json.dumps(ready))
@@ -114,6 +116,8 @@ class Dataset:
                 value = d.split("=", 1)[-1]
                 if d.startswith(part + "=") and value not in ready["partitions"]:
                     fs.delete(self.spark, f"{target}/{d}")
+        for value in ready["emptied"]:
+            fs.delete(self.spark, f"{target}/{part}={value}")
         for value in ready["partitions"]:
             staged_dir = f"{stage}/{part}={value}"
             if ready["add"]:
