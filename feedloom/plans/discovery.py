@@ -49,11 +49,9 @@ def with_availability(files: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def plan_files(spark: SparkSession, listing: DataFrame, categories, start: str, end: str | None, base_url: str = DEFAULT_BASE_URL, include_end: bool = True, disposition: str = "merge") -> list:
-    """Manifest of one load with availability: one row per category and
-    month, bounded by the period rather than the data.  The load's own
-    arguments are bound on the driver under the same rules as submitted
-    requests; the probe log is reduced in Spark."""
+def wanted_files(categories, start: str, end: str | None, base_url: str = DEFAULT_BASE_URL, include_end: bool = True, disposition: str = "merge") -> list[tuple]:
+    """``(category, month, file name, resource key, url)`` of every file of one
+    load.  Its arguments are bound under the same rules as submitted requests."""
     cats = list(dict.fromkeys(categories)) if categories else list(CATEGORIES)
     if any(c not in CATEGORIES for c in cats):
         raise InvalidRequest("invalid load request: categories")
@@ -77,6 +75,14 @@ def plan_files(spark: SparkSession, listing: DataFrame, categories, start: str,
         for m in months:
             name = file_name(c, m)
             wanted.append((c, m, name, f"{c}:{m}", base_url + name))
+    return wanted
+
+
+def plan_files(spark: SparkSession, listing: DataFrame, categories, start: str, end: str | None, base_url: str = DEFAULT_BASE_URL, include_end: bool = True, disposition: str = "merge") -> list:
+    """Manifest of one load with availability: one row per category and
+    month, bounded by the period rather than the data.  The probe log is
+    reduced in Spark."""
+    wanted = wanted_files(categories, start, end, base_url, include_end, disposition)
     urls = [w[4] for w in wanted]
     # ``listing`` may already be reduced to object state (see :func:`site_state`).
     reduced = listing if "available" in listing.columns else availability(listing)

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from feedloom.operators.schema import normalize_columns, union_widening
 
 
+ATTEMPTS = 3
+"""How often a download that arrives cut off is tried."""
+
+
 class MonthlyFileFeed:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -81,6 +85,34 @@ def scan_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return union_widening(frames)
 
 
+def probe_files(spark: SparkSession, urls: list[str]) -> DataFrame:
+    """Ask the site for each file, without reading it: ``object_url, status_code,
+    error_text, content_length, available``.  Tasks send the requests.  A site
+    that cannot be reached gives an error text and no status."""
+
+    def probe(batches):
+        import urllib.error
+        import urllib.request
+
+        for pdf in batches:
+            out = []
+            for url in pdf["url"]:
+                status, error, length = None, None, None
+                try:
+                    with urllib.request.urlopen(urllib.request.Request(url, method="HEAD"), timeout=60) as answer:
+                        status = getattr(answer, "status", None) or 200  # file URLs have no status
+                        length = answer.headers.get("Content-Length")
+                except urllib.error.HTTPError as e:
+                    status, error = e.code, str(e.reason)
+                except OSError as e:
+                    error = str(e)
+                out.append((url, status, error, length and int(length), status is not None and 200 <= status < 300))
+            yield pd.DataFrame(out, columns=["object_url", "status_code", "error_text", "content_length", "available"]).astype({"status_code": "Int32", "content_length": "Int64"})
+
+    files = spark.createDataFrame([(url,) for url in urls], "url string").repartition(len(urls))
+    return files.mapInPandas(probe, "object_url string, status_code int, error_text string, content_length bigint, available boolean")
+
+
 def fetch_files(spark: SparkSession, wanted: DataFrame, dest: str, partitions: int | None = None) -> DataFrame:
     """Copy monthly files to shared storage on the executors.
 
@@ -88,14 +120,18 @@ def fetch_files(spark: SparkSession, wanted: DataFrame, dest: str, partitions: i
     URL) and ``fetch_url`` (where to read it; the same URL, or a mirror).
     Each task streams its files to ``dest`` under a temporary name and
     renames them into place, so a retried task never leaves a partial file;
-    a file already present is not fetched again.  Returns ``category,
+    a copy that arrives cut off is fetched again, and a file already present
+    is not.  Returns ``category,
     file_name, source_url, n_rows`` with the row count read from the copy's
     footer.  ``dest`` may be any URI pyarrow can write (local, HDFS, S3).
     """
     dest = dest.rstrip("/")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    attempts = ATTEMPTS
+
     def copy(batches):
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
@@ -107,14 +143,17 @@ def fetch_files(spark: SparkSession, wanted: DataFrame, dest: str, partitions: i
                 target = f"{root}/{name}"
                 if filesystem.get_file_info(target).type == pafs.FileType.NotFound:
                     tmp = f"{target}.{uuid.uuid4().hex}.part"
-                    with urllib.request.urlopen(url) as src, filesystem.open_output_stream(tmp) as dst:
-                        while True:
-                            chunk = src.read(1 << 20)
-                            if not chunk:
-                                break
-                            dst.write(chunk)
-                    with filesystem.open_input_file(tmp) as f:
-                        pq.ParquetFile(f)  # fails for a truncated download, which then never takes the file's place
+                    for attempt in range(1, attempts + 1):
+                        with urllib.request.urlopen(url) as src, filesystem.open_output_stream(tmp) as dst:
+                            while chunk := src.read(1 << 20):
+                                dst.write(chunk)
+                        try:
+                            with filesystem.open_input_file(tmp) as f:
+                                pq.ParquetFile(f)  # fails for a truncated download, which then never takes the file's place
+                            break
+                        except pa.ArrowInvalid:
+                            if attempt == attempts:
+                                raise
                     filesystem.move(tmp, target)
                 with filesystem.open_input_file(target) as f:
                     rows = pq.ParquetFile(f).metadata.num_rows
