@@ -84,7 +84,7 @@ def slopes(w: dict[str, np.ndarray], rows: np.ndarray, starts: np.ndarray, bag:
     return {
         "encode": rows.T @ code, "encode_bias": code.sum(axis=0), "look": f["code"].T @ look, "gate": f["code"].T @ gate,
         "attend": (f["look"] * f["gate"]).T @ raw, "out": f["document"].T @ error, "out_bias": error.sum(),
-    }
+    }
 
 
 def fit_bags(bags: list[np.ndarray], good: np.ndarray, steps: int = 300, rate: float = 0.02, decay: float = 1e-4) -> QualityModel:
