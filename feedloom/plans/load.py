@@ -68,6 +68,8 @@ class LoadArgs:
     validate: bool = False
     base_url: str = DEFAULT_BASE_URL
     max_records_per_file: int = 0
+    destination: str | None = None
+    """A folder under the root; its datasets have catalog databases of their own."""
 
 
 @dataclass
@@ -175,7 +177,7 @@ def _ingest(spark: SparkSession, feed, listing: DataFrame, args: LoadArgs, root:
     for c in categories:
         spec_for(c)
     name = f"{args.dataset}_dev_{uuid.uuid4().hex[:8]}" if args.debug else args.dataset
-    ds = Dataset(spark, root, name)
+    ds = Dataset(spark, f"{root.rstrip('/')}/{args.destination}", name, f"{args.destination}_{name}") if args.destination else Dataset(spark, root, name)
     files = plan_files(spark, listing, categories, args.start, args.end, args.base_url, args.include_end, args.write_disposition)
     seq = ds.begin_run(repr((args, [f["file_name"] for f in files if f["available"]])))
     result = LoadResult(dataset=name, run_seq=seq, files=files)

@@ -34,10 +34,11 @@ class Dataset:
     # Catalog tables this process registered: (database, table) -> (schema, location).
     _registered: dict = {}
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
+        self.database = database or name
 
     # ------------------------------------------------------------ locations
     @property
@@ -158,20 +159,20 @@ class Dataset:
     def register(self, table: str) -> str:
         """Create the database when missing and (re)register the table."""
         meta = self.stored(table)
-        name = f"`{self.name}`.`{table}`"
+        name = f"`{self.database}`.`{table}`"
         schema, part = meta
-        if self._registered.get((self.name, table)) == (schema.json(), self.table_path(table)) and self.spark.catalog.tableExists(f"{self.name}.{table}"):
+        if self._registered.get((self.database, table)) == (schema.json(), self.table_path(table)) and self.spark.catalog.tableExists(f"{self.database}.{table}"):
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-            return f"{self.name}.{table}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{self.path}'")
+            return f"{self.database}.{table}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.path}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
             f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{part}`) LOCATION '{self.table_path(table)}'"
         )
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        self._registered[(self.name, table)] = (schema.json(), self.table_path(table))
-        return f"{self.name}.{table}"
+        self._registered[(self.database, table)] = (schema.json(), self.table_path(table))
+        return f"{self.database}.{table}"
 
     # ---------------------------------------------------------- loads table
     def begin_run(self, request: str, once: bool = False) -> int:

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.jobs.loads import Loader
 from feedloom.sinks.jdbc import TABLE_ENGINES, key_ordered, publish_jdbc
 
 
@@ -26,3 +27,13 @@ def test_engine_hint_is_checked(spark):
     assert "ORDER BY ({key})" in TABLE_ENGINES["merge_tree"]
     with pytest.raises(ValueError):
         publish_jdbc(spark.range(1), "jdbc:none", "t", ["id"], engine="log")
+
+
+def test_one_dataset_name_at_two_destinations_gives_two_catalog_tables(spark, sf0001):
+    job = Loader(spark, sf0001, "destinations")
+    first = job.run(categories=("fhv",), start="2024-10-01", end="2024-10-01", destination="lake")
+    second = job.run(categories=("fhv",), start="2024-11-01", end="2024-12-01", destination="archive")
+    names = [first.tables["fhv"], second.tables["fhv"]]
+    assert names == ["lake_nyc.fhv", "archive_nyc.fhv"]
+    months = [{r[0] for r in spark.table(name).select("file_month").distinct().collect()} for name in names]
+    assert months == [{"2024-10"}, {"2024-11", "2024-12"}]
