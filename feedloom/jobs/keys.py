@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.dates import file_month, ym
 from feedloom.jobs import read_table
 from feedloom.jobs.scans import _available
-from feedloom.operators.dedup import latest_per_key, null_key_rows, survivors
+from feedloom.operators.dedup import latest_per_key, null_key_rows
 from feedloom.specs import CATEGORIES, GREEN, YELLOW, TableSpec
 
 
@@ -69,16 +69,12 @@ def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     the fare that finally survives."""
     rows = keyed_rows(spark, tables_dir, YELLOW).drop("category")
     key = ["vendor_id", "pickup_datetime", "dropoff_datetime"]
-    spans = rows.groupBy(*key).agg(
-        F.count_distinct("source_file").alias("_n_files"),
+    out = rows.groupBy(*key).agg(
         F.min("file_month").alias("first_file_month"),
         F.max("file_month").alias("last_file_month"),
-    ).where("_n_files > 1")
-    first = survivors(rows, key, [F.col("file_month").asc(), F.col("file_row").desc()]).select(
-        *key, F.col("fare_amount").alias("first_fare")
-    )
-    final = latest_per_key(rows, key).select(*key, F.col("fare_amount").alias("final_fare"))
-    out = spans.join(first, key).join(final, key)
+        F.min_by("fare_amount", F.struct("file_month", -F.col("file_row"))).alias("first_fare"),
+        F.max_by("fare_amount", F.struct("file_month", "file_row")).alias("final_fare"),
+    ).where("first_file_month < last_file_month")
     return out.select(
         F.col("vendor_id"),
         F.col("pickup_datetime").alias("tpep_pickup_datetime"),
