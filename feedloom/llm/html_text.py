@@ -12,7 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,6 +38,7 @@ LEAST_SHARE = 0.3
 """A path is content if its score is at least this share of the best path's."""
 CONTAINED = 0.8
 """Share of the content that the element holding the article contains."""
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Block(NamedTuple):
@@ -131,23 +132,24 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """How much each path looks like an article.
 
     The geometric mean of the path's text per node and its punctuation per
-    node, both without link text. It is smoothed with the paths that stand next
-    to it on the page, so that a list between long paragraphs rises with them.
+    node, both without link text. It is smoothed with the lesser of the paths
+    before and after it on the page, so that a list between long paragraphs
+    rises with them, but a notice below the last one does not.
     Where a page marks an article, paths outside it count a hundredth.
     """
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text, linked, _ in blocks:
+    for path, text, linked, *_ in blocks:
         length[path] += max(0, len(text) - linked)
         marks[path] += len(PUNCTUATION.findall(text)) if linked * 2 < len(text) else 0
         nodes[path] += 1
     marked = {path for path in nodes if "article" in path or "main" in path}
-    own = {path: (length[path] / n * (1 + marks[path] / n)) ** 0.5 * (0.01 if marked and path not in marked else 1) for path, n in nodes.items()}
-    around = defaultdict(list)
-    for before, after in pairwise(blocks):
-        if before.path != after.path:
-            around[before.path].append(own[after.path])
-            around[after.path].append(own[before.path])
-    return {path: score * 0.8 + (0.2 * sum(near) / len(near) if (near := around[path]) else 0.2 * score) for path, score in own.items()}
+    share = {path: (0.01 if marked and path not in marked else 1) for path in nodes}
+    own = {path: (length[path] / n * (1 + marks[path] / n)) ** 0.5 for path, n in nodes.items()}
+    around, runs = defaultdict(list), [path for path, _ in groupby(b.path for b in blocks)]
+    sides = [0, *(own[path] * share[path] for path in runs), 0]
+    for path, before, after in zip(runs, sides, sides[2:], strict=False):
+        around[path].append(min(before, after))
+    return {path: share[path] * (score * 0.8 + 0.2 * sum(around[path]) / len(around[path])) for path, score in own.items()}
 
 
 def article_section(content: list[Block], sections: dict[int, str]) -> int | None:
@@ -167,13 +169,24 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.flush()
-    scores = path_scores(reader.blocks)
+    blocks = reader.blocks
+    scores = path_scores(blocks)
     least = LEAST_SHARE * max(scores.values(), default=0)
-    content = [b for b in reader.blocks if scores[b.path] >= least]
-    section = article_section(content, reader.sections)
-    if section is not None:  # short headings and lines of the article come along
-        content = [b for b in reader.blocks if section in b.inside]
-    return " ".join(b.text for b in content)
+    chosen = [at for at, b in enumerate(blocks) if scores[b.path] >= least]
+    section = article_section([blocks[at] for at in chosen], reader.sections)
+    holding = {blocks[at].inside[-1:] for at in chosen}
+
+    def comes_along(at: int, block: Block) -> bool:
+        """Whether it is a heading or a line of the article, though its path alone does not say so."""
+        if section not in block.inside:
+            return False
+        if reader.sections[section] in ("article", "main"):
+            return True
+        heading = not HEADINGS.isdisjoint(block.path)
+        return at < chosen[-1] and (heading or (at > chosen[0] and block.inside[-1:] in holding and block.linked * 2 < len(block.text)))
+
+    kept = set(chosen)
+    return " ".join(b.text for at, b in enumerate(blocks) if at in kept or comes_along(at, b))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
