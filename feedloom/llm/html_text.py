@@ -30,7 +30,11 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
-"""Words of class and id attributes, and of roles, that mark a block as no part of the article."""
+"""Words of class and id attributes, and of roles, of blocks that are mostly no part of the article."""
+NAMED = "named"
+"""Ends the path of a block that stands in such an element."""
+NAMED_SHARE = 0.1
+"""What the score of a path counts within such a block."""
 NAME_WORDS = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
 SECTIONS = frozenset("html body main article section div td".split())
@@ -47,6 +51,8 @@ class Block(NamedTuple):
     linked: int
     inside: tuple[int, ...]
     """Numbers of the sections that it stands in, outermost first."""
+    named: tuple[int, ...] = ()
+    """Numbers of the elements around it that have a name of boilerplate."""
 
 
 class BlockReader(HTMLParser):
@@ -61,11 +67,13 @@ class BlockReader(HTMLParser):
         self.text: list[str] = []
         self.path: tuple[str, ...] = ()
         self.inside: tuple[int, ...] = ()
+        self.around: tuple[int, ...] = ()
+        self.named: set[int] = set()
         self.linked = 0
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append(Block(self.path, text, self.linked, self.inside))
+            self.blocks.append(Block(self.path, text, self.linked, self.inside, self.around))
         self.text, self.linked = [], 0
 
     def end_open(self, tags: set[str] | frozenset[str]) -> None:
@@ -100,9 +108,12 @@ class BlockReader(HTMLParser):
             or "hidden" in given
             or given.get("aria-hidden") == "true"
             or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
-            or (tag not in ("html", "body") and not names.isdisjoint(BOILERPLATE_NAMES))
         )
         self.opened += 1
+        if tag in ("article", "main"):  # whatever holds an article is not boilerplate, nor is the article
+            self.named.difference_update(number for _, number, _ in self.open)
+        elif tag not in ("html", "body") and not names.isdisjoint(BOILERPLATE_NAMES):
+            self.named.add(self.opened)
         if tag in SECTIONS:
             self.sections[self.opened] = tag
         self.open.append((tag, self.opened, out))
@@ -123,11 +134,26 @@ class BlockReader(HTMLParser):
         if not self.text:
             self.path = tuple(tag for tag, *_ in self.open if tag not in INLINE)
             self.inside = tuple(number for tag, number, _ in self.open if tag in SECTIONS)
+            self.around = tuple(number for _, number, _ in self.open if number in self.named)
         self.text.append(data)
         if any(tag == "a" for tag, *_ in self.open):
             self.linked += len(data.strip())
 
 
+def judged_names(blocks: list[Block], named: set[int]) -> list[Block]:
+    """The blocks, their paths marked where they stand in an element with a name of boilerplate.
+
+    The name says nothing if the element holds an article or most of the page's text.
+    """
+    held: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        for number in block.named:
+            held[number] += len(block.text)
+    total = sum(len(block.text) for block in blocks)
+    doubtful = {number for number, length in held.items() if number in named and length * 2 <= total}
+    return [b._replace(path=(*b.path, NAMED)) if not doubtful.isdisjoint(b.named) else b for b in blocks]
+
+
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """How much each path looks like an article.
 
@@ -135,7 +161,8 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     node, both without link text. It is smoothed with the lesser of the paths
     before and after it on the page, so that a list between long paragraphs
     rises with them, but a notice below the last one does not.
-    Where a page marks an article, paths outside it count a hundredth.
+    Where a page marks an article, paths outside it count a hundredth; paths in
+    blocks with names of boilerplate count a tenth.
     """
     length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
     for path, text, linked, *_ in blocks:
@@ -143,7 +170,7 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
         marks[path] += len(PUNCTUATION.findall(text)) if linked * 2 < len(text) else 0
         nodes[path] += 1
     marked = {path for path in nodes if "article" in path or "main" in path}
-    share = {path: (0.01 if marked and path not in marked else 1) for path in nodes}
+    share = {path: (0.01 if marked and path not in marked else 1) * (NAMED_SHARE if path[-1:] == (NAMED,) else 1) for path in nodes}
     own = {path: (length[path] / n * (1 + marks[path] / n)) ** 0.5 for path, n in nodes.items()}
     around, runs = defaultdict(list), [path for path, _ in groupby(b.path for b in blocks)]
     sides = [0, *(own[path] * share[path] for path in runs), 0]
@@ -169,7 +196,7 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.flush()
-    blocks = reader.blocks
+    blocks = judged_names(reader.blocks, reader.named)
     scores = path_scores(blocks)
     least = LEAST_SHARE * max(scores.values(), default=0)
     chosen = [at for at, b in enumerate(blocks) if scores[b.path] >= least]
@@ -178,7 +205,7 @@ def main_text(html: str) -> str:
 
     def comes_along(at: int, block: Block) -> bool:
         """Whether it is a heading or a line of the article, though its path alone does not say so."""
-        if section not in block.inside:
+        if section not in block.inside or block.path[-1:] == (NAMED,):
             return False
         if reader.sections[section] in ("article", "main"):
             return True
@@ -192,8 +219,8 @@ def main_text(html: str) -> str:
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """Each page's main ``text``.
 
-    One row per input row. Null and empty pages, and pages of boilerplate
-    alone, have an empty text. Pages of any length are read whole; markup may
+    One row per input row. Null and empty pages, and pages of menus, footers
+    and forms alone, have an empty text. Pages of any length are read whole; markup may
     be broken or cut off. Repeated rows give repeated results; other columns
     are ignored.
     """
