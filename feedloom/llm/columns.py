@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.session import shared_folder
+
 BROADCAST_ROWS = 2_000_000
 """Most ids that are sent to every executor (32 bytes each in a hash table, 64 MB)."""
 
@@ -28,6 +32,13 @@ def join_on_ids(rows: DataFrame, ids: DataFrame, on: str, how: str) -> DataFrame
     return rows.join(F.broadcast(ids) if small else ids, on, how)
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written once as Parquet to a new folder that every executor can reach, and read from there."""
+    path = f"{shared_folder(rows.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def held_out(id_col: str) -> Column:
     """The quarter of the rows that models never learn from, kept to measure them."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2

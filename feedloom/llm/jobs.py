@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontaminate, exact_dedup, html_text, jaccard_join, language, license_scan, passages, pieces, quality, url_filter
-from feedloom.llm.columns import held_out
+from feedloom.llm import collocations, decontaminate, exact_dedup, html_text, jaccard_join, language, license_scan, passages, pieces, quality, text_rules, token_alignment, url_filter
+from feedloom.llm.columns import held_out, stored
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,22 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents took over from an earlier one."""
     found = passages.repeated_passages(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.col("start").alias("start_word"), (F.col("end") - F.col("start")).alias("n_words"), F.col("other").alias("other_id"), F.col("other_start").alias("other_start_word"), "similarity")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document, and how common their links are."""
+    aligned = token_alignment.align_tokenizers(table(spark, tables_dir, "documents"), token_alignment.default_byte_bpe(), pieces.default_model())
+    digest = F.when(F.col("groups").isNull(), "").otherwise(F.sha2("groups", 256))
+    return token_alignment.count_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens"))
+
+
+def text_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document passes the quality rules and reads like the documents labelled good."""
+    docs = table(spark, tables_dir, "documents")
+    weights = text_rules.ngram_weights(docs, table(spark, tables_dir, "labels").where("quality = 1"))
+    return text_rules.judge_texts(docs, weights)
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
