@@ -12,7 +12,7 @@ not, it is not counted at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.columns import stored
+from feedloom.llm.columns import stored, tidy
 from feedloom.llm.words import mixed, word_hashes
 
 LEAST_COUNT = 10
@@ -28,8 +28,9 @@ LEAST_COUNT = 10
 INSIDE_PERCENT = 50
 """A phrase is dropped if a longer one accounts for so much of its occurrences."""
 PER_LANGUAGE = 2000
-SHARD_WORDS = 4_000_000
-"""Words that one index holds."""
+SHARD_WORDS = 2_000_000
+"""Words that a task's indexes hold at a time."""
+BATCH_PHRASES = 100_000
 FILTER_BITS = 27
 """The filter of frequent word pairs has 2 ** FILTER_BITS bits (16 MB), however many pairs there are."""
 
@@ -89,27 +90,40 @@ def pair_places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed(first * np.uint64(3) + second) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def phrase_counts(index: DataFrame, count, least: int) -> DataFrame:
-    """Sum what ``count(words, before)`` finds in every index, as columns of word ids and their counts; phrases under ``least`` go."""
+def phrase_counts(texts: DataFrame, count: Callable[[pa.Array, np.ndarray], Iterator[tuple[list[np.ndarray], np.ndarray]]], least: int) -> DataFrame:
+    """Index the texts of each language and sum what ``count(words, before)`` finds in every index: phrases as columns of word ids, and their counts.
 
+    Phrases under ``least`` go, but for the one of no words, which counts all words.
+    """
+
+    def counted(lang: str, shard: Shard) -> Iterator[pa.RecordBatch]:
+        words = pa.array([b"", *list(shard.ids)[2:]], pa.binary())
+        for phrase, counts in count(words, shard.transform()):
+            for at in range(0, len(counts), BATCH_PHRASES):
+                part = slice(at, at + BATCH_PHRASES)
+                texts = pc.binary_join_element_wise(*(words.take(pa.array(x[part])) for x in phrase), b" ") if phrase else pa.array([b""])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(texts)), texts.cast(pa.string()), pa.array(np.full(len(texts), len(phrase), np.int32)), pa.array(counts[part])], ["lang", "phrase", "size", "n"])
+
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards: dict[str, Shard] = {}
         for batch in batches:
-            for row in range(batch.num_rows):
-                words = batch["words"][row].values
-                for phrase, counts in count(words, np.frombuffer(batch["before"][row].as_py(), np.int32)):
-                    for at in range(0, len(counts), 100_000):
-                        part = slice(at, at + 100_000)
-                        texts = pc.binary_join_element_wise(*(words.take(pa.array(x[part])) for x in phrase), " ")
-                        langs = pa.array([batch["lang"][row].as_py()] * len(texts), pa.string())
-                        yield pa.RecordBatch.from_arrays([langs, texts, pa.array(np.full(len(texts), len(phrase), np.int32)), pa.array(counts[part])], ["lang", "phrase", "size", "n"])
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                shards.setdefault(lang, Shard()).add(text)
+                if sum(shard.size for shard in shards.values()) > SHARD_WORDS:
+                    while shards:
+                        yield from counted(*shards.popitem())
+        while shards:
+            yield from counted(*shards.popitem())
 
-    found = index.select("lang", "words", "before").mapInArrow(run, "lang string, phrase string, size int, n long")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    found = texts.mapInArrow(run, "lang string, phrase string, size int, n long")
+    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def frequent_pairs(counts: DataFrame) -> np.ndarray:
     """A bit for each frequent word pair, in a table of fixed size; others may share it."""
 
+    @tidy
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = word_hashes(b" ".join(batch["phrase"].cast(pa.binary()).to_pylist()).split(b" ")) if batch.num_rows else np.zeros(0, np.uint64)
@@ -122,42 +136,21 @@ def frequent_pairs(counts: DataFrame) -> np.ndarray:
     return bits
 
 
-def word_index(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    """One row per index: ``lang``, ``words`` by id, ``before`` (the transform) and ``n_words``."""
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").cast("binary").alias("text")).where("length(text) > 0")
-
-    def build(lang: str, shard: Shard) -> pa.RecordBatch:
-        before = shard.transform()
-        words = pa.array([[b"", *list(shard.ids)[2:]]], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
-        return pa.RecordBatch.from_arrays([pa.array([lang]), words, pa.array([before.tobytes()], pa.binary()), pa.array([int(np.count_nonzero(before))])], ["lang", "words", "before", "n_words"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[str, Shard] = {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                shards.setdefault(lang, Shard()).add(text)
-                if sum(shard.size for shard in shards.values()) > SHARD_WORDS:
-                    yield from (build(lang, shard) for lang, shard in shards.items())
-                    shards = {}
-        yield from (build(lang, shard) for lang, shard in shards.items())
-
-    return texts.mapInArrow(run, "lang string, words array<string>, before binary, n_words long")
-
-
-def count_phrases(index: DataFrame, least: int) -> DataFrame:
-    """Words and phrases of two and three words with at least ``least`` occurrences: ``lang``, ``phrase``, ``size``, ``n``."""
+def count_phrases(texts: DataFrame, least: int) -> DataFrame:
+    """Words and phrases of two and three words with at least ``least`` occurrences, and the number of all words as a phrase of none: ``lang``, ``phrase``, ``size``, ``n``."""
 
     def short(words: pa.Array, before: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        yield [], np.array([np.count_nonzero(before)])
         own, after = neighbours(before)
         yield intervals(own)
         yield intervals(own, after)
 
-    counts = stored(phrase_counts(index, short, least), "phrases")
-    frequent = index.sparkSession.sparkContext.broadcast(frequent_pairs(counts))
+    counts = stored(phrase_counts(texts, short, least), "phrases")
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_pairs(counts))
 
     def long(words: pa.Array, before: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
         """Intervals of two frequent words, extended by the word before them."""
-        hashes, bits = word_hashes(words.cast(pa.binary()).to_pylist()), frequent.value
+        hashes, bits = word_hashes(words.to_pylist()), frequent.value
         own, after = neighbours(before)
         rows = np.flatnonzero((before > 0) & (own > 0) & (after > 0))
         for one, other in ((own, after), (before, own)):
@@ -167,7 +160,7 @@ def count_phrases(index: DataFrame, least: int) -> DataFrame:
         rows = rows[np.argsort(pairs << 32 | before[rows])]
         yield intervals(before[rows], own[rows], after[rows])
 
-    return stored(counts.union(phrase_counts(index, long, least)), "phrases")
+    return stored(counts.union(phrase_counts(texts, long, least)), "phrases")
 
 
 def cut_scores(counts: DataFrame) -> DataFrame:
@@ -197,11 +190,11 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     repeated rows count again, other columns are ignored, and no documents give
     no phrases. Counts stay exact below 10 ** 15.
     """
-    index = stored(word_index(docs, lang_col, text_col), "word-index")
-    counts = count_phrases(index, least)
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").cast("binary").alias("text"))
+    counts = count_phrases(texts.where("length(text) > 0"), least)
     whole = counts.where("size = 3").select("lang", "n", F.explode(F.array(F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2))).alias("phrase"))
     longer = whole.groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     kept = cut_scores(counts).join(longer, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < inside_percent * F.col("a"), F.lit(True)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    words = index.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    return kept.withColumn("rank", rank.cast("long")).where(F.col("rank") <= most).join(F.broadcast(words), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    words = counts.where("size = 0").select("lang", "n")
+    return kept.withColumn("rank", rank.cast("long")).where(F.col("rank") <= most).join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

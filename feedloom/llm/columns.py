@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +36,23 @@ def join_on_ids(rows: DataFrame, ids: DataFrame, on: str, how: str) -> DataFrame
     return rows.join(F.broadcast(ids) if small else ids, on, how)
 
 
+def tidy(run: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Let a task's Python worker give its memory back when the task has ended.
+
+    Spark keeps workers for later tasks, and without this each would hold on to
+    the most that it ever needed.
+    """
+
+    @wraps(run)
+    def tidied(*args) -> Iterator[pa.RecordBatch]:
+        yield from run(*args)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return tidied
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """The rows, written once as Parquet to a new folder that every executor can reach, and read from there."""
     path = f"{shared_folder(rows.sparkSession)}/{label}-{uuid.uuid4().hex}"

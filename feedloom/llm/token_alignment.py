@@ -28,15 +28,15 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from feedloom.llm.columns import id_and_text, id_type
+from feedloom.llm.columns import id_and_text, id_type, tidy
 from feedloom.llm.pieces import MARKER
 
 CHUNK_ENDS = re.compile(r"(?<=\S) (?=\S)")
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 BATCH_TEXTS = 500
-BLOCK_LINKS = 1_000_000
+BLOCK_LINKS = 500_000
 """Distinct pairs of documents and links after which a block is closed."""
-TABLE_BYTES = 6_000_000
+TABLE_BYTES = 4_000_000
 """Bytes of distinct chunks that a task remembers before it starts its table anew."""
 
 
@@ -81,6 +81,7 @@ class ChunkTable:
     """The distinct chunks that a task has met: their groups and their linked pairs."""
 
     def __init__(self, byte_bpe: str, pieces: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a, self.b = Tokenizer.from_file(byte_bpe), SentencePieceProcessor(model_file=pieces)
         self.a.encode_special_tokens = True
         letters = byte_level_alphabet()
@@ -188,6 +189,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, pieces: str, id_col: str =
             columns += [links, pa.ListArray.from_arrays(ends, pa.array(times)), *(pa.array(x, pa.list_(pa.int64())) for x in lead)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, block, found, size = ChunkTable(byte_bpe, pieces), TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
