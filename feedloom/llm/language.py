@@ -26,7 +26,6 @@ BLOCK = 1 << 20
 TRAINING_TEXTS = 3_000
 """Most labelled texts that the model is fitted on."""
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -56,7 +55,7 @@ class LanguageModel(NamedTuple):
         return used, values / max(np.sqrt((values**2).sum()), 1e-12)
 
     def predict(self, text: str) -> tuple[str, float]:
-        if not self.languages or not LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         used, values = self.features(text)
         chances = softmax(values @ self.weights[used] / self.temperature)
