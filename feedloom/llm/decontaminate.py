@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.columns import id_and_text, id_type, join_on_ids
+from feedloom.llm.columns import id_and_text, id_type, join_on_ids, tidy
 from feedloom.llm.words import WORD_BYTES, shingle_hashes, word_hashes
 
 LEAST_RUN = 5
@@ -136,6 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             continue
         names, index = [item for item, _ in rows], ItemIndex([words for _, words in rows])
 
+        @tidy
         def search(batches: Iterator[pa.RecordBatch], names: list = names, index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 leaks = [(at, *leak) for at, text in enumerate(batch["text"]) for leak in index.leaks(plain_words(text.as_py()), least_coverage)]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.columns import id_and_text, id_type, join_on_ids
+from feedloom.llm.columns import id_and_text, id_type, join_on_ids, tidy
 from feedloom.llm.components import connected_components
 from feedloom.llm.words import shingle_hashes, word_hashes
 
@@ -52,6 +52,7 @@ def bucket(shingles: np.ndarray) -> np.ndarray:
 def survey(texts: DataFrame, kind: str) -> DataFrame:
     """One row per text with its set's size and digest, and rows that count each task's shingles by bucket."""
 
+    @tidy
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
@@ -71,6 +72,7 @@ def survey(texts: DataFrame, kind: str) -> DataFrame:
 def shingle_levels(counted: DataFrame) -> np.ndarray:
     """How common the shingles of each bucket are, on a scale to 255."""
 
+    @tidy
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -86,6 +88,7 @@ def shingle_levels(counted: DataFrame) -> np.ndarray:
 def rare_shingles(texts: DataFrame, kind: str, levels: np.ndarray, percent: int) -> DataFrame:
     """The index: for each set the rarest shingles, of which any similar set has one among its own rarest."""
 
+    @tidy
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rarest = []
@@ -125,6 +128,7 @@ def promising(groups: DataFrame, texts: DataFrame, kind: str, percent: int) -> D
     one block pass as they are.
     """
 
+    @tidy
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             outlines = [np.bincount((shingle_set(text) >> np.uint64(54)).astype(np.int64), minlength=RANGES).astype(np.uint32).tobytes() for text in batch["text"].to_pylist()]

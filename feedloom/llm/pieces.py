@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from feedloom.llm.columns import id_and_text, id_type
+from feedloom.llm.columns import id_and_text, id_type, tidy
 
 MARKER = "▁"
 PARTS = re.compile(f"[ {MARKER}]*[^ {MARKER}]+|[ {MARKER}]+")
@@ -94,6 +94,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     """
     schema = f"id {id_type(docs, id_col)}, ids array<int>, decoded string"
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(model_path)
         for batch in batches:
