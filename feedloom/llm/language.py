@@ -8,7 +8,6 @@ leaves most of them zero; a temperature then makes the probabilities honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
