@@ -20,6 +20,7 @@ from feedloom.jobs import read_table
 from feedloom.plans.discovery import site_state
 from feedloom.plans import withdraw
 from feedloom.plans.load import LoadArgs, LoadResult, ingest
+from feedloom.plans.refresh import refresh
 from feedloom.session import new_run_folder
 from feedloom.sinks.store import Dataset
 from feedloom.sources.feed import LandedFeed
@@ -307,6 +308,22 @@ def withdraw_file(spark: SparkSession, tables_dir: str, month: str = "2025-01")
     )
 
 
+def load_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One refresh at the end of every day with probes: files loaded new and
+    again, and the tables after it."""
+    job, listing = Loader(spark, tables_dir, "daily-refresh"), read_table(spark, tables_dir, "tripdata_listing")
+    ds, figures, rows = job.dataset(), {c: (0, 0 if FARE[c] else None) for c in CATEGORIES}, []
+    day = F.to_date("probed_at")
+    for date in sorted(r[0] for r in listing.select(day).distinct().collect()):
+        loaded = refresh(ds, job.feed, listing.where(day <= F.lit(date)), START, END)
+        for c in CATEGORIES:
+            again = [f.republished for f in loaded if f.category == c]
+            if again:
+                figures[c] = _figures_row(ds, c)
+            rows.append((date, c, len(again) - sum(again), sum(again), *figures[c]))
+    return spark.createDataFrame(rows, "run_date date, table_name string, n_new int, n_republished int, n_rows_after bigint, fare_cents_after bigint")
+
+
 def run_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid submitted load command run in submission order against its
     destination and dataset; one row per request and table loaded."""

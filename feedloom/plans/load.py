@@ -124,8 +124,9 @@ def effective_disposition(spec: TableSpec, disposition: str) -> str:
     return "append" if disposition == "merge" and not spec.keyed else disposition
 
 
-def _content(ds: Dataset, table: str, batch: DataFrame, spec: TableSpec, disposition: str, seq: int, touched: list[str], batch_keys: DataFrame | None = None):
+def _content(ds: Dataset, table: str, batch: DataFrame, spec: TableSpec, disposition: str, seq: int, touched: list[str], batch_keys: DataFrame | None = None, renewed: dict[str, str] | None = None):
     """New content of the partitions a batch touches, and which those are.
+    ``renewed`` names files whose stored rows an append takes out first.
     ``batch_keys`` (the distinct keys and partitions of the batch) may come
     from the rows before deduplication: the same keys, found by a key-only
     aggregation instead of a second pass of the survivor window."""
@@ -147,6 +148,8 @@ def _content(ds: Dataset, table: str, batch: DataFrame, spec: TableSpec, disposi
         keys = key_columns(spec)
         replaced = batch_keys if batch_keys is not None else batch.select(*keys, part)
         kept = old.join(replaced, keys + [part], "left_anti")
+    elif renewed:
+        kept = old.where(~F.col("source_file").isin(list(renewed)))
     elif widened:
         kept = old
     else:
@@ -325,10 +328,13 @@ def _adds(ds: Dataset, table: str, content: DataFrame, disposition: str) -> bool
     return all(stored.get(f.name, f.dataType) == f.dataType for f in content.schema.fields)
 
 
-def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: str, seq: int) -> None:
+def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: str, seq: int, renewed: dict[str, str] | None = None) -> None:
     """Write one prepared batch (see :func:`prepare_rows`) into its table
     with the given disposition as load ``seq``: stage, publish, register.
-    Repeating it with the same ``seq`` leaves the same table."""
+    Repeating it with the same ``seq`` leaves the same table.
+
+    ``renewed`` names monthly files that the batch holds anew, with their months:
+    in a keyless table their rows replace those stored from the same files."""
     disposition = effective_disposition(spec, disposition)
     part = spec.partition_column
     ds.finish_others(spec.name, seq)
@@ -339,10 +345,13 @@ def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: st
         found = rows.groupBy(part).agg(F.count_if(null_key).alias("n_null")).collect()
         if n_null := sum(r["n_null"] for r in found):
             raise NullKeyError(f"{n_null} rows of {spec.name} have a NULL key column; batch refused before writing")
-        touched = sorted(r[part] for r in found if r[part] is not None)
+        touched = {r[part] for r in found if r[part] is not None}
+        if renewed and not spec.keyed:
+            touched |= set(renewed.values())
+        touched = sorted(touched)
         batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
         keys = rows.select(*key_columns(spec), part).distinct() if spec.keyed else None
-        content, touched, replace_all = _content(ds, spec.name, batch, spec, disposition, seq, touched, keys)
-        ds.stage(spec.name, seq, clustered(content, spec), part, touched, replace_all, add=_adds(ds, spec.name, content, disposition))
+        content, touched, replace_all = _content(ds, spec.name, batch, spec, disposition, seq, touched, keys, renewed)
+        ds.stage(spec.name, seq, clustered(content, spec), part, touched, replace_all, add=not renewed and _adds(ds, spec.name, content, disposition))
     ds.publish(spec.name, seq)
     ds.register(spec.name)

@@ -1,7 +1,8 @@
 """The download site's probe log: one row per HTTP probe of an object.
 
 An object is a probe URL without its query string.  An object's state is its
-latest probe: the greatest ``probed_at``, ties going to the smallest status.
+latest probe: the greatest ``probed_at``, ties going to the smallest status,
+then to the greatest length and modification time.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL
 def latest_probes(listing: DataFrame) -> DataFrame:
     """One row per object: its latest probe, plus how often it was probed and
     whether any probe failed.  One aggregation: the latest probe is the
-    ``max_by`` of an ordering on (probed_at, -status_code)."""
+    ``max_by`` of that ordering."""
     probes = listing.withColumn("object_url", strip_query(F.col("url")))
-    order = F.struct(F.col("probed_at"), (-F.col("status_code")).alias("_neg_status"))
+    order = F.struct(F.col("probed_at"), (-F.col("status_code")).alias("_neg_status"), F.col("content_length"), F.col("last_modified"))
     probe = F.struct("status_code", "content_length", "last_modified", "error_text")
     agg = probes.groupBy("object_url").agg(
         F.max_by(probe, order).alias("_latest"),
