@@ -18,13 +18,13 @@ from feedloom.functions.dates import file_month
 from feedloom.functions.money import sum_cents
 from feedloom.jobs import read_table
 from feedloom.plans.discovery import site_state
-from feedloom.plans import withdraw
-from feedloom.plans.load import LoadArgs, LoadResult, ingest
+from feedloom.plans import changes, withdraw
+from feedloom.plans.load import LoadArgs, LoadResult, ingest, prepare_rows, publish_batch
 from feedloom.plans.refresh import refresh
 from feedloom.session import new_run_folder
 from feedloom.sinks.store import Dataset
 from feedloom.sources.feed import LandedFeed
-from feedloom.specs import CATEGORIES, YELLOW
+from feedloom.specs import CATEGORIES, YELLOW, file_name, key_columns
 
 START, END = "2024-10-01", "2025-03-01"
 
@@ -308,6 +308,20 @@ def withdraw_file(spark: SparkSession, tables_dir: str, month: str = "2025-01")
     )
 
 
+def load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow merged, merged again in part, appended to and replaced: which keys each load changed, and how."""
+    job, frames = Loader(spark, tables_dir, "load-changes"), []
+    ds = job.dataset()
+    loads = [("merge", ["2024-10", "2024-11", "2024-12"]), ("merge", ["2024-11"]), ("append", ["2025-01"]), ("replace", ["2025-02", "2025-03"])]
+    for load_no, (disposition, months) in enumerate(loads, 1):
+        seq = ds.begin_run(repr((load_no, disposition, months)), once=True)
+        publish_batch(ds, YELLOW, prepare_rows(job.feed, YELLOW, [file_name("yellow", m) for m in months]), disposition, seq, record=True)
+        frames.append(changes.change_summary(ds, YELLOW, seq, FARE["yellow"]).withColumn("load_no", F.lit(load_no)))
+    return reduce(DataFrame.unionByName, frames).select(
+        "load_no", *key_columns(YELLOW), "change", "n_rows_before", "n_rows_after", F.col("cents_before").alias("fare_cents_before"), F.col("cents_after").alias("fare_cents_after")
+    )
+
+
 def load_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One refresh at the end of every day with probes: files loaded new and
     again, and the tables after it."""

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.names import snake_case
 from feedloom.jobs import read_table
 from feedloom.operators.contracts import YELLOW_MODEL, Rule, apply_model, model_violations, rule_violations
 from feedloom.operators.positions import chunk_stats, first_rows
+from feedloom.operators.schema import cast_to_declared
 from feedloom.plans.discovery import plan_files
 from feedloom.sources.feed import LandedFeed, with_provenance
 from feedloom.session import new_run_folder
@@ -38,9 +40,12 @@ def file_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row and column of the available yellow files of the default
-    period, under the stored names, with the file URL."""
+    period, under the stored names and in types that hold what every file
+    declares, with the file URL."""
     files = _available(spark, tables_dir, ["yellow"])
-    rows = read_table(spark, tables_dir, "yellow_trips").where(F.col("source_file").isin(files))
+    feed = LandedFeed(spark, tables_dir, read_table(spark, tables_dir, "footer_columns"))
+    rows, declared = feed.raw("yellow").where(F.col("source_file").isin(files)), feed.declared_types("yellow", files)
+    rows = cast_to_declared(rows, {name: declared.get(snake_case(name)) for name in rows.columns})
     return rows.withColumn("filename", F.concat(F.lit(DEFAULT_BASE_URL), F.col("source_file"))).drop(
         "source_file", "file_row"
     )

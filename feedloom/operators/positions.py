@@ -61,20 +61,34 @@ def chunk_stats(df: DataFrame, chunk_size: int, file_col: str = "source_file", r
     ).select(file_col, F.col("batch_no").cast("bigint").alias("batch_no"), "n_rows", "min_file_row", "max_file_row")
 
 
+def last_rows(df: DataFrame, max_rows: int, file_col: str, row_col: str) -> DataFrame:
+    """For each file with more than ``max_rows`` rows, the row value ``_last``
+    at which the cap falls and how many of its copies fit (``_keep``).
+
+    Totals of row ranges tell the range with the cap; only its rows are
+    counted one by one."""
+    earlier = Window.partitionBy(file_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = df.select(file_col, row_col, F.floor(F.col(row_col) / RANGE_ROWS).alias("_range"))
+    totals = ranged.groupBy(file_col, "_range").agg(F.count(F.lit(1)).alias("_total")).withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    capped = totals.where((F.col("_before") < max_rows) & (F.col("_before") + F.col("_total") >= max_rows)).select(file_col, "_range", "_before")
+    counts = ranged.join(F.broadcast(capped), [file_col, "_range"]).groupBy(file_col, row_col).agg(F.count(F.lit(1)).alias("_n"), F.first("_before").alias("_before"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(file_col).orderBy(row_col))
+    places = counts.withColumn("_upto", upto).where((F.col("_upto") >= max_rows) & (F.col("_upto") - F.col("_n") < max_rows))
+    return places.select(file_col, F.col(row_col).alias("_last"), (max_rows - F.col("_upto") + F.col("_n")).alias("_keep"))
+
+
 def first_rows(df: DataFrame, max_rows: int, file_col: str = "source_file", row_col: str = "file_row") -> DataFrame:
     """Rows at position below ``max_rows`` in each file.  Copies of a row are
     identical, so a run of copies that crosses the cap keeps as many copies
-    as fit; at most ``max_rows`` rows per file are produced."""
-    offsets = row_counts_with_offsets(df, file_col, row_col).where(F.col("before") < max_rows)
-    keep = offsets.select(
-        file_col, row_col, F.least(F.col("n_copies"), F.lit(max_rows) - F.col("before")).alias("_keep")
-    )
-    one_copy = df.dropDuplicates([file_col, row_col])
-    return (
-        one_copy.join(keep, [file_col, row_col])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_keep"))))
-        .drop("_keep", "_copy")
-    )
+    as fit; at most ``max_rows`` rows per file are produced.
+
+    Rows are cut where they are read, by one short row per file; only copies
+    of a file's last row are moved."""
+    capped = df.join(F.broadcast(last_rows(df, max_rows, file_col, row_col)), file_col, "left")
+    whole = capped.where(F.col("_last").isNull() | (F.col(row_col) < F.col("_last")))
+    edge = capped.where(F.col(row_col) == F.col("_last")).dropDuplicates([file_col, row_col])
+    edge = edge.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_keep"))))
+    return whole.select(*df.columns).union(edge.select(*df.columns))
 
 
 def limit_per_file(df: DataFrame, chunk_size: int | None, max_items: int | None, file_col: str = "source_file", row_col: str = "file_row") -> DataFrame:

@@ -26,7 +26,7 @@ import uuid
 from functools import reduce
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,12 +36,13 @@ from feedloom.operators.contracts import MODELS, model_violations, split_valid
 from feedloom.operators.dedup import latest_per_key, null_key_rows
 from feedloom.operators.positions import limit_per_file
 from feedloom.operators.schema import conform, widened_schema
+from feedloom.plans.changes import record_changes
 from feedloom.plans.discovery import plan_files
 from feedloom.sinks import fs
 from feedloom.session import scoped_conf
 from feedloom.sinks.store import Dataset
 from feedloom.sources.feed import with_provenance
-from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL, DEFAULT_CHUNK_SIZE, DEFAULT_DATASET, WRITE_DISPOSITIONS, TableSpec, spec_for
+from feedloom.specs import CATEGORIES, DEFAULT_BASE_URL, DEFAULT_CHUNK_SIZE, DEFAULT_DATASET, WRITE_DISPOSITIONS, TableSpec, key_columns, spec_for
 
 
 # Partition value of rows whose pickup time is NULL.
@@ -68,6 +69,8 @@ class LoadArgs:
     validate: bool = False
     base_url: str = DEFAULT_BASE_URL
     max_records_per_file: int = 0
+    record_changes: bool = False
+    """Keep the old and new rows of every key that the load changes (see :mod:`feedloom.plans.changes`)."""
     destination: str | None = None
     """A folder under the root; its datasets have catalog databases of their own."""
 
@@ -85,10 +88,6 @@ class LoadResult:
         return [f for f in self.files if not f["available"]]
 
 
-def key_columns(spec: TableSpec) -> list[str]:
-    return [snake_case(k) for k in spec.primary_key]
-
-
 def prepare_rows(feed, spec: TableSpec, files: list[str] | None, base_url: str = DEFAULT_BASE_URL, chunk_size: int | None = None, max_items: int | None = None) -> DataFrame:
     """Delivered rows of ``files`` with snake_case names, provenance and the
     table's partition column, after the per-file cap."""
@@ -119,6 +118,11 @@ def clustered(content: DataFrame, spec: TableSpec) -> DataFrame:
     return content.sortWithinPartitions(spec.partition_column, *key_columns(spec))
 
 
+def rows_per_file(names: list[str], seq: int) -> dict[str, Column]:
+    """How many rows of load ``seq`` came from each monthly file."""
+    return {name: F.count_if((F.col("source_file") == name) & (F.col("load_seq") == seq)) for name in names}
+
+
 def effective_disposition(spec: TableSpec, disposition: str) -> str:
     """Merge on a keyless table appends."""
     return "append" if disposition == "merge" and not spec.keyed else disposition
@@ -239,27 +243,25 @@ def _load_tables(spark, ds, feed, args, seq, wanted, result, persisted, on_publi
         stats = stats_by_table[cat]
         part = spec.partition_column
         ds.finish_others(cat, seq)
-        before = ds.count(cat)
         done = ds.published(cat, seq)
         if not done and ds.staged(cat, seq) is None:
             batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
             touched = sorted({r["part"] for r in stats if r["part"] is not None})
             keys = rows.select(*key_columns(spec), part).distinct() if spec.keyed else None
             content, touched, replace_all = _content(ds, cat, batch, spec, disposition, seq, touched, keys)
-            ds.stage(cat, seq, clustered(content, spec), part, touched, replace_all, args.max_records_per_file, _adds(ds, cat, content, disposition))
+            ds.stage(cat, seq, clustered(content, spec), part, touched, replace_all, args.max_records_per_file, _adds(ds, cat, content, disposition), rows_per_file(names, seq))
         if not done:
+            if args.record_changes:
+                record_changes(ds, spec, seq)
             ds.publish(cat, seq, on_partition)
         result.tables[cat] = ds.register(cat)
         if rejected is not None:
             _quarantine(ds, cat, rejected, seq)
         if on_published is not None:
             on_published(cat)
-        # Rows this run wrote live in the partitions it touched; the table's
-        # total is a metadata-only count.
-        touched_now = sorted({r["part"] for r in stats if r["part"] is not None})
-        mine = ds.read(cat).where(F.col(part).isin(touched_now) & (F.col("load_seq") == seq))
-        written = {r["filename"]: r["n"] for r in mine.groupBy("filename").agg(F.count(F.lit(1)).alias("n")).collect()}
-        after = ds.count(cat)
+        counted = ds.figures(cat, seq)
+        before, after = counted["n_rows_before"], ds.count(cat)
+        written = {args.base_url + name: counted[name] for name in names}
         extracted = {args.base_url + name: 0 for name in names}  # files without a valid row are reported too
         for r in stats:
             extracted[r["filename"]] = extracted.get(r["filename"], 0) + r["n"]
@@ -328,13 +330,15 @@ def _adds(ds: Dataset, table: str, content: DataFrame, disposition: str) -> bool
     return all(stored.get(f.name, f.dataType) == f.dataType for f in content.schema.fields)
 
 
-def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: str, seq: int, renewed: dict[str, str] | None = None) -> None:
+def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: str, seq: int, renewed: dict[str, str] | None = None, record: bool = False, figures: dict[str, Column] | None = None) -> None:
     """Write one prepared batch (see :func:`prepare_rows`) into its table
     with the given disposition as load ``seq``: stage, publish, register.
     Repeating it with the same ``seq`` leaves the same table.
 
     ``renewed`` names monthly files that the batch holds anew, with their months:
-    in a keyless table their rows replace those stored from the same files."""
+    in a keyless table their rows replace those stored from the same files.
+    With ``record`` the changed keys are kept (see :mod:`feedloom.plans.changes`);
+    ``figures`` are counted on the way (see :meth:`Dataset.stage`)."""
     disposition = effective_disposition(spec, disposition)
     part = spec.partition_column
     ds.finish_others(spec.name, seq)
@@ -352,6 +356,8 @@ def publish_batch(ds: Dataset, spec: TableSpec, rows: DataFrame, disposition: st
         batch = batch_rows(rows, spec, disposition).withColumn("load_seq", F.lit(seq))
         keys = rows.select(*key_columns(spec), part).distinct() if spec.keyed else None
         content, touched, replace_all = _content(ds, spec.name, batch, spec, disposition, seq, touched, keys, renewed)
-        ds.stage(spec.name, seq, clustered(content, spec), part, touched, replace_all, add=not renewed and _adds(ds, spec.name, content, disposition))
+        ds.stage(spec.name, seq, clustered(content, spec), part, touched, replace_all, add=not renewed and _adds(ds, spec.name, content, disposition), figures=figures)
+    if record:
+        record_changes(ds, spec, seq)
     ds.publish(spec.name, seq)
     ds.register(spec.name)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.urls import is_success
 from feedloom.plans.discovery import wanted_files
-from feedloom.plans.load import effective_disposition, prepare_rows, publish_batch, report_frame
+from feedloom.plans.load import effective_disposition, prepare_rows, publish_batch, report_frame, rows_per_file
 from feedloom.sinks import fs
 from feedloom.sinks.store import Dataset
 from feedloom.sources.listing import latest_probes
@@ -77,15 +77,15 @@ def refresh(ds: Dataset, feed, listing: DataFrame, start: str, end: str | None =
     feed.prefetch({category: [f.file_name for f in found] for category, found in by_table.items()})
     report = []
     for category, found in by_table.items():
-        spec, before = spec_for(category), ds.count(category)
+        spec = spec_for(category)
         rows = prepare_rows(feed, spec, [f.file_name for f in found], base_url)
-        publish_batch(ds, spec, rows, "merge", seq, renewed={f.file_name: f.month for f in found})
-        written = ds.read(category).where(F.col("load_seq") == seq).groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()
+        publish_batch(ds, spec, rows, "merge", seq, renewed={f.file_name: f.month for f in found}, figures=rows_per_file([f.file_name for f in found], seq))
         extracted = {r["source_file"]: r["n"] for r in rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
-        written, after = {r["source_file"]: r["n"] for r in written}, ds.count(category)
+        written, after = ds.figures(category, seq), ds.count(category)
+        before = written.pop("n_rows_before")
         report += [
             dict(
-                table_name=category, filename=base_url + f.file_name, n_extracted=extracted.get(f.file_name, 0), n_written=written.get(f.file_name, 0),
+                table_name=category, filename=base_url + f.file_name, n_extracted=extracted.get(f.file_name, 0), n_written=written[f.file_name],
                 disposition_used=effective_disposition(spec, "merge"), n_files=len(found), n_rows_batch=sum(written.values()), n_rows_before=before, n_rows_after=after, run_seq=seq,
             )
             for f in found

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.dedup import survivors
 from feedloom.operators.schema import conform
-from feedloom.plans.load import clustered, key_columns, prepare_rows, report_frame
+from feedloom.plans.load import clustered, prepare_rows, report_frame
 from feedloom.sinks.store import Dataset
-from feedloom.specs import DEFAULT_BASE_URL, TableSpec
+from feedloom.specs import DEFAULT_BASE_URL, TableSpec, key_columns
 
 WITHDRAWN = "withdraw"
 
@@ -21,7 +21,8 @@ def withdraw_file(ds: Dataset, feed, spec: TableSpec, name: str, base_url: str =
     The loads table tells which other files the table was built from; of their
     rows for a freed key, the latest loaded one returns. Only the months that
     hold rows of the file are rewritten. Withdrawing a file again changes
-    nothing. Returns the number of the load.
+    nothing. A table that was appended to is refused. Returns the number of the
+    load.
     """
     table, part, keys = spec.name, spec.partition_column, key_columns(spec)
     seq = ds.begin_run(repr((WITHDRAWN, table, name)))
@@ -33,6 +34,8 @@ def withdraw_file(ds: Dataset, feed, spec: TableSpec, name: str, base_url: str =
         if months and ds.staged(table, seq) is None:
             loads = ds.loads().where(F.col("table_name") == table)
             since = loads.select(F.max(F.when(F.col("disposition_used") == "replace", F.col("run_seq")))).first()[0] or 0
+            if not loads.where((F.col("run_seq") >= since) & (F.col("disposition_used") == "append")).isEmpty():
+                raise ValueError(f"{table} was appended to, so the rows that {name} had replaced are not known")
             last = Window.partitionBy("filename").orderBy(F.desc("run_seq"))
             sources = loads.where(F.col("run_seq") >= since).withColumn("nth", F.row_number().over(last)).where((F.col("nth") == 1) & (F.col("disposition_used") != WITHDRAWN))
             # One short row per monthly file.

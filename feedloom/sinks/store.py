@@ -23,7 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,9 +81,15 @@ class Dataset:
         text = fs.read_text(self.spark, f"{self.stage_path(table, seq)}/_READY")
         return json.loads(text) if text else None
 
-    def stage(self, table: str, seq: int, content: DataFrame, partition: str, partitions: list[str], replace_all: bool, max_records_per_file: int = 0, add: bool = False) -> dict:
-        """Write the new content of ``partitions`` under staging and mark it ready."""
-        path = self.stage_path(table, seq)
+    def stage(self, table: str, seq: int, content: DataFrame, partition: str, partitions: list[str], replace_all: bool, max_records_per_file: int = 0, add: bool = False, figures: dict[str, Column] | None = None) -> dict:
+        """Write the new content of ``partitions`` under staging and mark it ready.
+
+        ``figures`` are aggregates over the content, taken while it is written;
+        :meth:`figures` returns them for as long as the load is known."""
+        path, observed = self.stage_path(table, seq), Observation()
+        before = self.count(table)
+        if figures:
+            content = content.observe(observed, *(value.alias(name) for name, value in figures.items()))
         writer = content.write.mode("overwrite").partitionBy(partition)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -99,6 +105,7 @@ class Dataset:
             "add": add,
             "emptied": emptied,
             "schema": json.loads(schema.json()),
+            "figures": {"n_rows_before": before} | (observed.get if figures else {}),
         }
         fs.write_text(self.spark, f"{path}/_READY", json.dumps(ready))
         return ready
@@ -133,13 +140,17 @@ class Dataset:
                 on_partition(table, value)
         meta = {"schema": ready["schema"], "partition": part}
         fs.write_text(self.spark, f"{target}/_schema.json", json.dumps(meta))
-        fs.write_text(self.spark, f"{self.path}/_published/{table}-{seq}", "")
+        fs.write_text(self.spark, f"{self.path}/_published/{table}-{seq}", json.dumps(ready["figures"]))
         fs.delete(self.spark, stage)
 
     def published(self, table: str, seq: int) -> bool:
         """Whether load ``seq`` has brought all of its output into the table."""
         return fs.exists(self.spark, f"{self.path}/_published/{table}-{seq}")
 
+    def figures(self, table: str, seq: int) -> dict[str, int]:
+        """What was counted while load ``seq`` was written, and ``n_rows_before`` of the table."""
+        return json.loads(fs.read_text(self.spark, f"{self.path}/_published/{table}-{seq}"))
+
     def pending(self, table: str) -> list[int]:
         """Loads of ``table`` that were staged but not fully published."""
         out = []

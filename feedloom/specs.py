@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from feedloom.functions.names import snake_case
+
 # Trip categories published by the download site, in their documented order.
 CATEGORIES: tuple[str, ...] = ("yellow", "green", "fhv", "fhvhv")
 
@@ -91,6 +93,11 @@ FHVHV = TableSpec(
 SPECS: dict[str, TableSpec] = {s.name: s for s in (YELLOW, GREEN, FHV, FHVHV)}
 
 
+def key_columns(spec: TableSpec) -> list[str]:
+    """The key under the names of the loaded table."""
+    return [snake_case(k) for k in spec.primary_key]
+
+
 def spec_for(category: str) -> TableSpec:
     try:
         return SPECS[category]
