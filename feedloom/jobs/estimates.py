@@ -7,6 +7,7 @@ only the small summaries are shuffled.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ DISTINCT_RSD = 0.01
 # Accuracy asked of the quantile sketch: rank error at most about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
+TRACKED_KEYS = 8192
+"""Most keys that the sketch of frequent keys holds."""
+
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct composite keys per yellow and green file, estimated."""
@@ -72,16 +76,20 @@ def approx_distinct_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def skewed_keys_approx(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """Yellow keys carrying at least ``share`` of all rows.
+    """Yellow keys carrying at least ``share`` of all rows, by a frequent-items sketch.
 
-    Counts per key are summed map-side before the shuffle, so a key holding a
-    large share of the rows costs one partial count per task; the total row
-    count comes from a single global aggregate joined back as a scalar."""
+    Every task keeps at most TRACKED_KEYS keys, and only these summaries are
+    merged, so keys are neither shuffled nor counted one by one. A count is at
+    most about 4 / TRACKED_KEYS of all rows too high; keys with under half of
+    ``share`` are never reported."""
     t = read_table(spark, tables_dir, "yellow_trips")
-    counts = t.groupBy("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = t.count()
-    return counts.where(F.col("approx_rows") >= F.lit(total * share)).select(
-        F.col("VendorID").alias("vendor_id"), "tpep_pickup_datetime", "tpep_dropoff_datetime", "approx_rows"
+    key = t.select("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    top = F.expr(f"approx_top_k(key, {math.ceil(2 / share)}, {TRACKED_KEYS})")
+    found = key.select(F.to_json(F.struct("*"), exact).alias("key")).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    frequent = found.select(F.explode("top").alias("top"), "n").where(F.col("top.count") >= 0.75 * share * F.col("n"))
+    return frequent.select(F.from_json("top.item", key.schema, exact).alias("key"), F.col("top.count").alias("approx_rows")).select(
+        F.col("key.VendorID").alias("vendor_id"), "key.tpep_pickup_datetime", "key.tpep_dropoff_datetime", "approx_rows"
     )
 
 
