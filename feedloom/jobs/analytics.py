@@ -11,9 +11,10 @@ from feedloom.functions.dates import seconds_between, ym
 from feedloom.functions.money import sum_cents
 from feedloom.functions.text import name_key
 from feedloom.jobs import read_table
+from feedloom.operators.occupancy import daily_peaks
 from feedloom.plans.views import all_trips, loaded, trips
 from feedloom.sources.feed import LandedFeed
-from feedloom.specs import CATEGORIES
+from feedloom.specs import CATEGORIES, spec_for
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> LandedFeed:
@@ -182,3 +183,15 @@ def unified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pickup_zone_id", "pickup_borough", "pickup_zone", "dropoff_zone_id", "dropoff_borough", "dropoff_zone",
         F.col("distance").alias("trip_miles"), F.col("fare").alias("fare_amount"), "tip_amount",
     )
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most vehicles each feed keeps busy at one instant of each day, and when."""
+    frames = []
+    for c in CATEGORIES:
+        spec = spec_for(c)
+        # The rows of one key share both times, so distinct keys are the loaded trips.
+        key = spec.primary_key or ("source_file", "file_row")
+        trips_of = read_table(spark, tables_dir, f"{c}_trips").select(F.lit(c).alias("category"), *{*key, spec.pickup, spec.dropoff}).dropDuplicates(list(key))
+        frames.append(trips_of.select("category", F.col(spec.pickup).alias("pickup"), F.col(spec.dropoff).alias("dropoff")))
+    return daily_peaks(reduce(DataFrame.unionByName, frames), "category", "pickup", "dropoff").withColumnRenamed("peak", "peak_trips")
