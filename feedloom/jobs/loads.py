@@ -21,10 +21,11 @@ from feedloom.plans.discovery import site_state
 from feedloom.plans import changes, withdraw
 from feedloom.plans.load import LoadArgs, LoadResult, ingest, prepare_rows, publish_batch
 from feedloom.plans.refresh import refresh
+from feedloom.plans.summary import renew_summary, renewed_days
 from feedloom.session import new_run_folder
 from feedloom.sinks.store import Dataset
 from feedloom.sources.feed import LandedFeed
-from feedloom.specs import CATEGORIES, YELLOW, file_name, key_columns
+from feedloom.specs import CATEGORIES, GREEN, YELLOW, file_name, key_columns
 
 START, END = "2024-10-01", "2025-03-01"
 
@@ -322,6 +323,29 @@ def load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _monthly_files(job: Loader, category: str) -> list[str]:
+    """The delivered files of the default period, in month order."""
+    names = job.feed.raw(category).select("source_file").distinct().where(file_month(F.col("source_file")).between(START[:7], END[:7]))
+    return sorted(r[0] for r in names.collect())
+
+
+def refresh_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow and green merged month by month with a daily summary kept beside
+    them: the days that each load changed, with their figures after it."""
+    job, frames = Loader(spark, tables_dir, "daily-summary"), []
+    ds = job.dataset()
+    for spec in (YELLOW, GREEN):
+        loads = []
+        for name in _monthly_files(job, spec.name):
+            seq = ds.begin_run(name, once=True)
+            publish_batch(ds, spec, prepare_rows(job.feed, spec, [name]), "merge", seq)
+            renew_summary(ds, spec, seq)
+            loads.append((seq, name))
+        months = spark.createDataFrame(loads, "load_seq int, source_file string").withColumn("load_month", file_month(F.col("source_file")))
+        frames.append(renewed_days(ds, spec.name).join(F.broadcast(months), "load_seq").withColumn("category", F.lit(spec.name)))
+    return reduce(DataFrame.unionByName, frames).select("category", "load_month", "pickup_date", "n_trips", "fare_cents")
+
+
 def load_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One refresh at the end of every day with probes: files loaded new and
     again, and the tables after it."""

@@ -10,6 +10,7 @@ Layout under ``{root}/{dataset}``::
     _loads/run_seq=.../                 the loads table (one report per run)
     _runs/{seq}-{request}               numbers given out, and for which request
     _published/{table}-{seq}            loads whose output is in the table
+    _daily/{table}/load_seq=.../        days of the summary that a load changed
 
 A load computes the new content of every partition it touches and writes it
 under ``_staging``.  Publishing swaps staged partition folders into the
@@ -140,7 +141,8 @@ class Dataset:
                 on_partition(table, value)
         meta = {"schema": ready["schema"], "partition": part}
         fs.write_text(self.spark, f"{target}/_schema.json", json.dumps(meta))
-        fs.write_text(self.spark, f"{self.path}/_published/{table}-{seq}", json.dumps(ready["figures"]))
+        mark = {"figures": ready["figures"], "partitions": None if ready["replace_all"] else ready["partitions"]}
+        fs.write_text(self.spark, f"{self.path}/_published/{table}-{seq}", json.dumps(mark))
         fs.delete(self.spark, stage)
 
     def published(self, table: str, seq: int) -> bool:
@@ -149,6 +151,13 @@ class Dataset:
 
     def figures(self, table: str, seq: int) -> dict[str, int]:
         """What was counted while load ``seq`` was written, and ``n_rows_before`` of the table."""
+        return self._mark(table, seq)["figures"]
+
+    def written_partitions(self, table: str, seq: int) -> list[str] | None:
+        """The partitions that load ``seq`` wrote anew or added to; None when it replaced the table."""
+        return self._mark(table, seq)["partitions"]
+
+    def _mark(self, table: str, seq: int) -> dict:
         return json.loads(fs.read_text(self.spark, f"{self.path}/_published/{table}-{seq}"))
 
     def pending(self, table: str) -> list[int]:
