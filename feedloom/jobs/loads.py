@@ -19,6 +19,7 @@ from feedloom.functions.money import sum_cents
 from feedloom.jobs import read_table
 from feedloom.plans.discovery import site_state
 from feedloom.plans import changes, withdraw
+from feedloom.plans.compact import pack_files
 from feedloom.plans.load import LoadArgs, LoadResult, ingest, prepare_rows, publish_batch
 from feedloom.plans.refresh import refresh
 from feedloom.plans.summary import renew_summary, renewed_days
@@ -346,6 +347,19 @@ def refresh_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames).select("category", "load_month", "pickup_date", "n_trips", "fare_cents")
 
 
+def compact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow appended month by month, then its small files packed: files and
+    bytes before, files, rows and fares after, per pickup month."""
+    job = Loader(spark, tables_dir, "compact-table")
+    ds = job.dataset()
+    for name in _monthly_files(job, "yellow"):
+        publish_batch(ds, YELLOW, prepare_rows(job.feed, YELLOW, [name]), "append", ds.begin_run(name, once=True))
+    packed = [(p.value, p.n_files_before, p.n_bytes_before, p.n_files_after) for p in pack_files(ds, "yellow", key_columns(YELLOW))]
+    files = spark.createDataFrame(packed, "pickup_month string, n_files_before bigint, n_bytes_before bigint, n_files_after bigint")
+    stored = ds.read("yellow").groupBy("pickup_month").agg(F.count(F.lit(1)).alias("n_rows"), sum_cents(F.col("fare_amount")).alias("fare_cents"))
+    return files.join(stored, "pickup_month")
+
+
 def load_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One refresh at the end of every day with probes: files loaded new and
     again, and the tables after it."""

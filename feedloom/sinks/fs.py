@@ -66,6 +66,15 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [str(st.getPath().getName()) for st in fs.listStatus(p) if st.isFile()]
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Name and size of the data files right under ``path`` (hidden ones left out)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    found = {str(st.getPath().getName()): int(st.getLen()) for st in fs.listStatus(p) if st.isFile()}
+    return {name: size for name, size in found.items() if name[0] not in "._"}
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -6,6 +6,8 @@ Layout under ``{root}/{dataset}``::
     {table}/_schema.json                stored schema (read with it, so
                                         partitions written before a column
                                         appeared read it as NULL)
+    {table}/_held/{number}              which files readers keep to while
+                                        files are being packed
     _staging/{table}/load-{seq}/...      output of a load before publishing
     _loads/run_seq=.../                 the loads table (one report per run)
     _runs/{seq}-{request}               numbers given out, and for which request
@@ -71,8 +73,49 @@ class Dataset:
         meta = self.stored(table)
         if meta is None:
             raise FileNotFoundError(f"table {self.name}.{table} does not exist")
-        schema, _ = meta
-        return self.spark.read.schema(schema).parquet(self.table_path(table))
+        schema, part = meta
+        root, state = self.table_path(table), self._held(table)
+        while True:
+            number, held = state
+            if held:
+                folders = [d for d in fs.list_dirs(self.spark, root) if d.startswith(f"{part}=") and d.split("=", 1)[1] not in held]
+                files = [f"{part}={value}/{name}" for value, names in held.items() for name in names]
+                rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{name}" for name in folders + files))
+            else:
+                rows = self.spark.read.schema(schema).parquet(root)
+            state = self._held(table)
+            if state[0] == number:  # else files may have changed places while they were listed
+                return rows
+
+    def _held(self, table: str) -> tuple[int, dict[str, list[str]]]:
+        """The number of the latest list of files that readers keep to, and that list by partition."""
+        path = f"{self.table_path(table)}/_held"
+        while numbers := [int(name) for name in fs.list_files(self.spark, path) if name.isdigit()]:
+            text = fs.read_text(self.spark, f"{path}/{max(numbers)}")
+            if text is not None:  # else a newer list has just taken its place
+                return max(numbers), json.loads(text)
+        return 0, {}
+
+    def hold(self, table: str, files: dict[str, list[str]]) -> None:
+        """From now on, readers see only the named files of these partitions, and all files of the others."""
+        path, (number, _) = f"{self.table_path(table)}/_held", self._held(table)
+        fs.write_text(self.spark, f"{path}/{number + 1}", json.dumps(files))
+        if number:
+            fs.delete(self.spark, f"{path}/{number}")
+
+    def settle(self, table: str) -> None:
+        """Remove the files that readers are kept from, then let them see all files again.
+
+        Completes or undoes a change of files that was stopped."""
+        _, held = self._held(table)
+        if not held:
+            return
+        _, part = self.stored(table)
+        for value, names in held.items():
+            folder = f"{self.table_path(table)}/{part}={value}"
+            for name in fs.file_sizes(self.spark, folder).keys() - set(names):
+                fs.delete(self.spark, f"{folder}/{name}")
+        self.hold(table, {})
 
     def count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
@@ -171,6 +214,7 @@ class Dataset:
     def finish_others(self, table: str, seq: int) -> None:
         """Complete what stopped loads had staged for ``table`` before load
         ``seq`` builds on it: their staged partitions fit the table as it was."""
+        self.settle(table)
         for other in self.pending(table):
             if other != seq:
                 self.publish(table, other)
