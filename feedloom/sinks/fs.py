@@ -23,13 +23,14 @@ def delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
+def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+    if not fs.rename(s, d):
+        raise OSError(f"{src} could not be moved to {dst}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

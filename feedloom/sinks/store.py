@@ -7,7 +7,7 @@ Layout under ``{root}/{dataset}``::
                                         partitions written before a column
                                         appeared read it as NULL)
     {table}/_held/{number}              which files readers keep to while
-                                        files are being packed
+                                        files change places
     _staging/{table}/load-{seq}/...      output of a load before publishing
     _loads/run_seq=.../                 the loads table (one report per run)
     _runs/{seq}-{request}               numbers given out, and for which request
@@ -15,16 +15,22 @@ Layout under ``{root}/{dataset}``::
     _daily/{table}/load_seq=.../        days of the summary that a load changed
 
 A load computes the new content of every partition it touches and writes it
-under ``_staging``.  Publishing swaps staged partition folders into the
-table; a ``_READY`` marker lists them, so a publish stopped half way is
-completed by the next attempt instead of being recomputed or doubled.  An
-append adds its files to the table's folders and leaves the others alone.
+under ``_staging``; a ``_READY`` marker lists the partitions.  Publishing holds
+readers to the files that the table has, moves the staged files in beside them,
+holds readers to the new ones and then removes the old ones.  So
+:meth:`Dataset.read` gives the whole table as it was or as it is afterwards at
+any moment, and a publish stopped half way is completed by the next attempt
+instead of being recomputed or doubled.  Readers of the bare folder or of the
+catalog table see both files of a partition between these steps.  A query that
+began before and still reads an old file when it is removed fails and can be run
+again.  An append adds its files and leaves the others alone.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +39,10 @@ from pyspark.sql import types as T
 from feedloom.sinks import fs
 
 
+MOVES_AT_ONCE = 16
+"""Files that are moved at the same time."""
+
+
 class Dataset:
     # Catalog tables this process registered: (database, table) -> (schema, location).
     _registered: dict = {}
@@ -63,60 +73,71 @@ class Dataset:
         return fs.exists(self.spark, f"{self.table_path(table)}/_schema.json")
 
     def stored(self, table: str) -> tuple[T.StructType, str] | None:
+        meta = self._meta(table)
+        return meta and (T.StructType.fromJson(meta["schema"]), meta["partition"])
+
+    def _meta(self, table: str) -> dict | None:
         text = fs.read_text(self.spark, f"{self.table_path(table)}/_schema.json")
-        if text is None:
-            return None
-        meta = json.loads(text)
-        return T.StructType.fromJson(meta["schema"]), meta["partition"]
+        return text and json.loads(text)
 
     def read(self, table: str) -> DataFrame:
-        meta = self.stored(table)
-        if meta is None:
-            raise FileNotFoundError(f"table {self.name}.{table} does not exist")
-        schema, part = meta
         root, state = self.table_path(table), self._held(table)
         while True:
-            number, held = state
+            number, note = state
+            held, meta = note.get("files", {}), note.get("meta") or self._meta(table)
+            if meta is None:
+                raise FileNotFoundError(f"table {self.name}.{table} does not exist")
+            schema, part = T.StructType.fromJson(meta["schema"]), meta["partition"]
             if held:
                 folders = [d for d in fs.list_dirs(self.spark, root) if d.startswith(f"{part}=") and d.split("=", 1)[1] not in held]
-                files = [f"{part}={value}/{name}" for value, names in held.items() for name in names]
-                rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{name}" for name in folders + files))
+                paths = [f"{root}/{name}" for name in folders + [f"{part}={value}/{name}" for value, names in held.items() for name in names]]
+                rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
             else:
                 rows = self.spark.read.schema(schema).parquet(root)
             state = self._held(table)
             if state[0] == number:  # else files may have changed places while they were listed
                 return rows
 
-    def _held(self, table: str) -> tuple[int, dict[str, list[str]]]:
-        """The number of the latest list of files that readers keep to, and that list by partition."""
+    def _held(self, table: str) -> tuple[int, dict]:
+        """The number of the latest note on the files that readers keep to, and the note."""
         path = f"{self.table_path(table)}/_held"
         while numbers := [int(name) for name in fs.list_files(self.spark, path) if name.isdigit()]:
             text = fs.read_text(self.spark, f"{path}/{max(numbers)}")
-            if text is not None:  # else a newer list has just taken its place
+            if text is not None:  # else a newer note has just taken its place
                 return max(numbers), json.loads(text)
         return 0, {}
 
-    def hold(self, table: str, files: dict[str, list[str]]) -> None:
-        """From now on, readers see only the named files of these partitions, and all files of the others."""
+    def hold(self, table: str, files: dict[str, list[str]], load: int | None = None, meta: dict | None = None) -> None:
+        """From now on, readers see only the named files of these partitions, and all files of the others.
+
+        ``load`` is the load that changes the files, ``meta`` the schema and partition column of the new ones."""
         path, (number, _) = f"{self.table_path(table)}/_held", self._held(table)
-        fs.write_text(self.spark, f"{path}/{number + 1}", json.dumps(files))
+        fs.write_text(self.spark, f"{path}/{number + 1}", json.dumps({"files": files, "load": load, "meta": meta} if files else {}))
         if number:
             fs.delete(self.spark, f"{path}/{number}")
 
     def settle(self, table: str) -> None:
-        """Remove the files that readers are kept from, then let them see all files again.
-
-        Completes or undoes a change of files that was stopped."""
-        _, held = self._held(table)
-        if not held:
-            return
-        _, part = self.stored(table)
+        """Complete or undo a change of files that was stopped: loads are completed."""
+        _, note = self._held(table)
+        if note.get("load") is not None:
+            self.publish(table, note["load"])
+        elif note:
+            self._remove_others(table, note["files"], self._meta(table)["partition"])
+
+    def _remove_others(self, table: str, held: dict[str, list[str]], part: str) -> None:
+        """Remove the files that readers are kept from, then let them see all files again."""
         for value, names in held.items():
             folder = f"{self.table_path(table)}/{part}={value}"
-            for name in fs.file_sizes(self.spark, folder).keys() - set(names):
-                fs.delete(self.spark, f"{folder}/{name}")
+            if names:
+                self._each_file(fs.delete, [(f"{folder}/{name}",) for name in fs.file_sizes(self.spark, folder).keys() - set(names)])
+            else:
+                fs.delete(self.spark, folder)
         self.hold(table, {})
 
+    def _each_file(self, step, places: list[tuple[str, ...]]) -> None:
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda place: step(self.spark, *place), places))
+
     def count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
@@ -138,7 +159,6 @@ class Dataset:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(path)
-        emptied = [] if add else [v for v in partitions if not fs.exists(self.spark, f"{path}/{partition}={v}")]
         data_schema = T.StructType([f for f in content.schema.fields if f.name != partition])
         part_type = content.schema[partition].dataType
         schema = T.StructType(list(data_schema.fields) + [T.StructField(partition, part_type, True)])
@@ -147,7 +167,6 @@ class Dataset:
             "partitions": sorted(partitions),
             "replace_all": replace_all,
             "add": add,
-            "emptied": emptied,
             "schema": json.loads(schema.json()),
             "figures": {"n_rows_before": before} | (observed.get if figures else {}),
         }
@@ -155,39 +174,44 @@ class Dataset:
         return ready
 
     def publish(self, table: str, seq: int, on_partition=None) -> None:
-        """Swap the staged partitions of load ``seq`` into the table.  Safe to
-        repeat after a stop at any point."""
+        """Bring the staged load ``seq`` into the table, for readers all at once.
+
+        Safe to repeat after a stop at any point. ``on_partition`` is called when
+        the new files of a partition are in place."""
         ready = self.staged(table, seq)
         if ready is None:
             raise RuntimeError(f"nothing staged for {self.name}.{table} load {seq}")
-        part = ready["partition"]
-        stage = self.stage_path(table, seq)
-        target = self.table_path(table)
-        if ready["replace_all"]:
-            for d in fs.list_dirs(self.spark, target):
-                value = d.split("=", 1)[-1]
-                if d.startswith(part + "=") and value not in ready["partitions"]:
-                    fs.delete(self.spark, f"{target}/{d}")
-        for value in ready["emptied"]:
-            fs.delete(self.spark, f"{target}/{part}={value}")
-        for value in ready["partitions"]:
-            staged_dir = f"{stage}/{part}={value}"
-            if ready["add"]:
-                for name in fs.list_files(self.spark, staged_dir):
-                    fs.rename(self.spark, f"{staged_dir}/{name}", f"{target}/{part}={value}/{name}")
-            elif fs.exists(self.spark, staged_dir):
-                fs.delete(self.spark, f"{target}/{part}={value}")
-                fs.rename(self.spark, staged_dir, f"{target}/{part}={value}")
-            else:
-                continue
-            if on_partition is not None:
-                on_partition(table, value)
+        part, stage, target = ready["partition"], self.stage_path(table, seq), self.table_path(table)
         meta = {"schema": ready["schema"], "partition": part}
-        fs.write_text(self.spark, f"{target}/_schema.json", json.dumps(meta))
-        mark = {"figures": ready["figures"], "partitions": None if ready["replace_all"] else ready["partitions"]}
-        fs.write_text(self.spark, f"{self.path}/_published/{table}-{seq}", json.dumps(mark))
+        if not self.published(table, seq):
+            if self._held(table)[1].get("load") != seq:
+                self.settle(table)
+                values = set(ready["partitions"])
+                if ready["replace_all"]:
+                    values |= {d.split("=", 1)[1] for d in fs.list_dirs(self.spark, target) if d.startswith(f"{part}=")}
+                self.hold(table, {value: sorted(fs.file_sizes(self.spark, f"{target}/{part}={value}")) for value in sorted(values)}, seq)
+            note = self._held(table)[1]
+            if note and not note["meta"]:
+                self._move_in(table, seq, part, ready["partitions"], on_partition)
+                now = {value: set(fs.file_sizes(self.spark, f"{target}/{part}={value}")) for value in note["files"]}
+                self.hold(table, {value: sorted(now[value] if ready["add"] else now[value].difference(old)) for value, old in note["files"].items()}, seq, meta)
+            fs.write_text(self.spark, f"{target}/_schema.json", json.dumps(meta))
+            mark = {"figures": ready["figures"], "partitions": None if ready["replace_all"] else ready["partitions"]}
+            fs.write_text(self.spark, f"{self.path}/_published/{table}-{seq}", json.dumps(mark))
+        note = self._held(table)[1]
+        if note.get("load") == seq:
+            self._remove_others(table, note["files"], part)
         fs.delete(self.spark, stage)
 
+    def _move_in(self, table: str, seq: int, part: str, values: list[str], on_partition) -> None:
+        """Move the staged files of a load beside those of the table; their names differ."""
+        for value in values:
+            staged, place = f"{self.stage_path(table, seq)}/{part}={value}", f"{self.table_path(table)}/{part}={value}"
+            names = sorted(fs.file_sizes(self.spark, staged))
+            self._each_file(fs.rename, [(f"{staged}/{name}", f"{place}/{name}") for name in names])
+            if names and on_partition is not None:
+                on_partition(table, value)
+
     def published(self, table: str, seq: int) -> bool:
         """Whether load ``seq`` has brought all of its output into the table."""
         return fs.exists(self.spark, f"{self.path}/_published/{table}-{seq}")
