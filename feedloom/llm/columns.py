@@ -5,16 +5,20 @@ from __future__ import annotations
 import ctypes
 import uuid
 from collections.abc import Callable, Iterator
-from functools import wraps
+from functools import reduce, wraps
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.session import shared_folder
 
-BROADCAST_ROWS = 2_000_000
-"""Most ids that are sent to every executor (32 bytes each in a hash table, 64 MB)."""
+BROADCAST_BYTES = 64 * 1024 * 1024
+"""Most memory that a table of ids may take in every executor it is sent to."""
+ROW_BYTES = 24
+"""What a row takes in a hash table besides its values."""
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -26,13 +30,26 @@ def id_type(docs: DataFrame, id_col: str) -> str:
     return docs.schema[id_col].dataType.simpleString()
 
 
+def held_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes in a row; lists and texts count with all they hold."""
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.aggregate(value, F.lit(16).cast("long"), lambda total, x: total + held_bytes(x, kind.elementType)), F.lit(16))
+    if isinstance(kind, T.StructType):
+        return reduce(add, (held_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(16).cast("long"))
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + F.lit(16).cast("long")
+    return F.lit(8).cast("long")
+
+
 def join_on_ids(rows: DataFrame, ids: DataFrame, on: str, how: str) -> DataFrame:
     """Join wide rows with a narrow table of ids without moving the wide rows where that is possible.
 
-    ``ids`` should be cheap to count (a checkpoint or a stored table). Up to
-    BROADCAST_ROWS of them travel to the executors; more are joined by a shuffle.
+    ``ids`` should be cheap to read twice (a checkpoint or a stored table). If it
+    takes no more than BROADCAST_BYTES it travels to the executors, else both
+    sides are shuffled.
     """
-    small = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    size = reduce(add, (held_bytes(F.col(f.name), f.dataType) for f in ids.schema.fields), F.lit(ROW_BYTES))
+    small = (ids.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
     return rows.join(F.broadcast(ids) if small else ids, on, how)
 
 
