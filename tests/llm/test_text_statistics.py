@@ -82,9 +82,17 @@ def test_rule_figures_match_brute_force(spark):
 
 def test_trusted_ids_are_bounded_and_the_same_on_every_run(spark):
     ids = spark.range(20_000).union(spark.range(20_000)).selectExpr("IF(id = 7, NULL, id) AS doc_id")
-    assert text_rules.some_ids(ids, "doc_id", 30_000).count() == 19_999
-    some = [{r[0] for r in text_rules.some_ids(rows, "doc_id", 2_000).collect()} for rows in (ids, ids.repartition(7))]
-    assert some[0] == some[1] and 1_800 < len(some[0]) < 2_200
+    assert [part.count() for part in text_rules.id_parts(ids, "doc_id", 30_000)] == [19_999]
+    some = [[{r[0] for r in part.collect()} for part in text_rules.id_parts(rows, "doc_id", 2_000)] for rows in (ids, ids.repartition(7))]
+    assert some[0] == some[1] and all(1_800 < len(part) < 2_200 for part in some[0])
+    assert sorted(n for part in some[0] for n in part) == [n for n in range(20_000) if n != 7]
+
+
+def test_every_trusted_text_is_learned_from(spark):
+    docs = documents(spark, [f"common word{i}" for i in range(300)])
+    trusted = docs.where("doc_id % 3 > 0").select("doc_id")
+    whole = text_rules.ngram_weights(docs, trusted)
+    assert (text_rules.ngram_weights(docs, trusted, "doc_id", "text", 120) == whole).all()
 
 
 def test_texts_unlike_the_trusted_ones_are_dropped(spark):
