@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.session import new_run_folder
-from feedloom.sinks import fs
+from feedloom.sinks import fs, store
 from feedloom.sinks.store import Dataset
 
 
@@ -67,3 +67,16 @@ def test_readers_see_the_old_or_the_new_table_and_a_stop_at_any_step_is_made_goo
     assert before in seen and after in seen
     kept = {"rows added": before, "the whole table replaced by other columns": Counter()}.get(change, Counter({r: n for r, n in before.items() if r["month"] == "c"}))
     assert after == kept + Counter(new.collect())
+
+
+def test_no_task_sorts_more_than_a_bounded_part_of_the_stored_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "SORTED_BYTES", 200_000)
+    rows = spark.range(200_000).withColumn("month", F.lit("a")).repartition(1)
+    rows.write.option("parquet.block.size", 100_000).parquet(f"{tmp_path}/rows")
+    ds = Dataset(spark, new_run_folder(spark, "publish"), "parts")
+    ds.stage("t", 1, spark.read.parquet(f"{tmp_path}/rows"), "month", ["a"], replace_all=False)
+    assert len(fs.file_sizes(spark, f"{ds.stage_path('t', 1)}/month=a")) > 2
+
+
+def test_sizes_are_read_as_settings_give_them():
+    assert [store.size_in_bytes(size) for size in ("134217728b", "128MB", "1m", "7")] == [1 << 27, 1 << 27, 1 << 20, 7]
