@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.jobs import estimates, graphs, learn, loads
 from tests.compare import duck
@@ -168,3 +169,19 @@ def test_a_null_that_moves_between_columns_makes_another_row(spark):
 
     rows = spark.createDataFrame([(None, 5.0), (5.0, None), (None, 5.0)], "a double, b double")
     assert rows.select(fingerprint(["a", "b"])).distinct().count() == 2
+
+
+def test_rows_to_train_on_are_worked_out_once_in_even_parts(spark):
+    made_up = spark.range(20_000).select("id", (F.col("id") % 7).cast("double").alias("fare"))
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    stored = learn.stored_evenly(made_up.mapInArrow(counted, made_up.schema), ["id"], at_most=20_000)
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.1 * min(sizes)
+    assert stored.exceptAll(made_up).count() == 0 and stored.count() == 20_000
+    assert worked_out.value == 20_000
