@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,10 +14,16 @@ from feedloom.functions.money import cents
 from feedloom.operators.dedup import first_per_key
 from feedloom.operators.schema import normalize_columns
 from feedloom.plans.load import prepare_rows, publish_batch
+from feedloom.session import scoped_conf
 from feedloom.sinks import fs
-from feedloom.sinks.store import Dataset
+from feedloom.sinks.store import Dataset, size_in_bytes
 from feedloom.specs import DEFAULT_BASE_URL, TableSpec
 
+KEYS_AT_ONCE = 1_000_000
+"""About how many rows a task compares with the keys of earlier files."""
+BYTES_AT_ONCE = 32 * 1024 * 1024
+"""Most bytes of arriving files whose keys a task gathers."""
+
 
 def file_stream(spark: SparkSession, pattern: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
     """Parquet files matching ``pattern`` as a stream, in arrival order, a
@@ -86,6 +95,18 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
+@contextmanager
+def _bounded_shares(spark: SparkSession, batch: DataFrame, seen: DataFrame | None):
+    """Read and shuffle in so many partitions that a task's share stays the same however many keys have arrived."""
+    n_rows = batch.count() + (seen.count() if seen is not None else 0)
+    shuffled, split = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    with (
+        scoped_conf(spark, shuffled, str(max(int(spark.conf.get(shuffled)), math.ceil(n_rows / KEYS_AT_ONCE)))),
+        scoped_conf(spark, split, str(min(BYTES_AT_ONCE, size_in_bytes(spark.conf.get(split))))),
+    ):
+        yield
+
+
 class FirstSeenKeys:
     """``foreachBatch`` writer keeping the first arrival of each key: the
     batch's first row per key (earliest file month, then position) unless an
@@ -100,7 +121,8 @@ class FirstSeenKeys:
         seen = _earlier(spark, self.path, batch_id)
         if seen is not None:
             firsts = firsts.join(seen.select(*self.key), self.key, "left_anti")
-        _write_batch_partition(firsts.drop("file_month"), self.path, batch_id)
+        with _bounded_shares(spark, batch, seen):
+            _write_batch_partition(firsts.drop("file_month"), self.path, batch_id)
 
 
 class FileArrivalStats:
@@ -112,20 +134,18 @@ class FileArrivalStats:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys = batch.select("source_file", *self.key).distinct()
         seen = _earlier(spark, self.keys_path, batch_id)
+        new = batch.select("source_file", *self.key).distinct()
         if seen is not None:
-            marked = keys.join(seen.select(*self.key).distinct().withColumn("_seen", F.lit(True)), self.key, "left")
-        else:
-            marked = keys.withColumn("_seen", F.lit(None).cast("boolean"))
-        per_file = marked.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("n_keys"),
-            F.count_if(F.col("_seen").isNull()).alias("n_new_keys"),
-            F.count_if(F.col("_seen")).alias("n_seen_keys"),
-        )
-        rows = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
-        _write_batch_partition(rows.join(per_file, "source_file"), self.path, batch_id)
-        _write_batch_partition(keys.select(*self.key), self.keys_path, batch_id)
+            new = new.join(seen.select(*self.key), self.key, "left_anti")
+        with _bounded_shares(spark, batch, seen):
+            # Only new keys are kept, so the earlier ones need no second look for repeats.
+            _write_batch_partition(new, self.keys_path, batch_id)
+            n_new = _earlier(spark, self.keys_path, batch_id + 1).where(F.col("batch_id") == batch_id).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_new_keys"))
+            per_key = batch.groupBy("source_file", *self.key).agg(F.count(F.lit(1)).alias("n"))
+            per_file = per_key.groupBy("source_file").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"))
+            stats = per_file.join(n_new, "source_file", "left").fillna(0, ["n_new_keys"])
+            _write_batch_partition(stats.withColumn("n_seen_keys", F.col("n_keys") - F.col("n_new_keys")), self.path, batch_id)
 
 
 class StreamingMerge:

@@ -3,6 +3,7 @@
 
 import datetime as dt
 
+from feedloom.streaming import trips
 from feedloom.streaming.trips import FileArrivalStats, FirstSeenKeys
 
 KEY = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime"]
@@ -33,3 +34,16 @@ def test_file_arrival_stats(spark, tmp_path):
     w(batch(spark, [(2, T, T, 1.0, "f2", 0), (4, T, T, 1.0, "f2", 1)]), 1)
     got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "stats")).select("source_file", "n_rows", "n_keys", "n_new_keys", "n_seen_keys").collect())
     assert got == [("f1", 3, 2, 2, 0), ("f2", 2, 2, 1, 1)]
+
+
+def test_keys_of_earlier_files_are_kept_once_and_compared_in_bounded_shares(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trips, "KEYS_AT_ONCE", 2)
+    w = FileArrivalStats(str(tmp_path / "stats"), str(tmp_path / "keys"), KEY)
+    rows = [(i, T, T, 1.0, "f1", i) for i in range(40)]
+    w(batch(spark, rows), 0)
+    w(batch(spark, [(*r[:4], "f2", r[5]) for r in rows] + [(99, T, T, 1.0, "f2", 99)]), 1)
+    assert spark.read.parquet(str(tmp_path / "keys")).count() == 41
+    with trips._bounded_shares(spark, batch(spark, rows), batch(spark, rows)):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "stats")).select("source_file", "n_rows", "n_keys", "n_new_keys", "n_seen_keys").collect())
+    assert got == [("f1", 40, 40, 40, 0), ("f2", 41, 41, 1, 40)]
