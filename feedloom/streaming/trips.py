@@ -151,7 +151,8 @@ class FileArrivalStats:
 class StreamingMerge:
     """``foreachBatch`` writer merging each batch of new files into its
     category table of a dataset, each as a load of its own.  A replayed batch
-    keeps its load's number and so leaves the table as one run does."""
+    keeps its load's number and so leaves the table as one run does.  Streams
+    into different tables of a dataset may run at the same time."""
 
     def __init__(self, ds: Dataset, spec: TableSpec, base_url: str = DEFAULT_BASE_URL, disposition: str = "merge"):
         self.ds, self.spec, self.base_url, self.disposition = ds, spec, base_url, disposition
@@ -160,8 +161,10 @@ class StreamingMerge:
         feed = _BatchFeed(batch)
         rows = prepare_rows(feed, self.spec, None, self.base_url)
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        seq = self.ds.begin_run(f"stream {query} into {self.spec.name}, batch {batch_id}", once=True)
-        publish_batch(self.ds, self.spec, rows, self.disposition, seq)
+        # The stream's own session: what a load sets for a while must not reach other streams.
+        ds = Dataset(batch.sparkSession, self.ds.root, self.ds.name, self.ds.database)
+        seq = ds.begin_run(f"stream {query} into {self.spec.name}, batch {batch_id}", once=True)
+        publish_batch(ds, self.spec, rows, self.disposition, seq)
         files = rows.select("filename").distinct()
         _write_batch_partition(files, f"{self.ds.path}/_stream_files/{self.spec.name}", batch_id)
 

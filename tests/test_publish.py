@@ -1,4 +1,5 @@
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,10 @@ def test_no_task_sorts_more_than_a_bounded_part_of_the_stored_files(spark, tmp_p
 
 def test_sizes_are_read_as_settings_give_them():
     assert [store.size_in_bytes(size) for size in ("134217728b", "128MB", "1m", "7")] == [1 << 27, 1 << 27, 1 << 20, 7]
+
+
+def test_loads_that_begin_at_the_same_time_get_numbers_of_their_own(spark, tmp_path):
+    ds = Dataset(spark, str(tmp_path), "nyc")
+    with ThreadPoolExecutor(8) as pool:
+        numbers = list(pool.map(lambda i: ds.begin_run(f"load {i}"), range(24)))
+    assert sorted(numbers) == list(range(1, 25))
