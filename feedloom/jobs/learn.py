@@ -4,7 +4,6 @@ collected."""
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.ml import Pipeline
@@ -20,19 +19,12 @@ from feedloom.session import new_run_folder, scoped_conf
 from feedloom.sources.feed import LandedFeed
 
 FARE_FEATURES = ["trip_distance", "duration", "hour", "weekday", "pu_location_id", "do_location_id"]
-PART_ROWS = 1_000_000
-"""Most rows of a stored part, which one task trains on."""
 
 
-def stored_evenly(rows: DataFrame, key: list[str], at_most: int) -> DataFrame:
-    """The same rows, worked out once and stored in parts of equal size, the same number for every core.
-
-    Training passes over its rows hundreds of times, and a pass takes as long as
-    its busiest core.  ``key`` spreads the rows and should rarely repeat;
-    ``at_most`` is a number that their count does not exceed."""
-    spark = rows.sparkSession
-    cores, folder = spark.sparkContext.defaultParallelism, new_run_folder(spark, "training")
-    rows.repartition(cores * max(1, math.ceil(at_most / cores / PART_ROWS)), *key).write.parquet(folder)
+def stored_once(rows: DataFrame) -> DataFrame:
+    """The same rows in the same order, worked out once and stored, as training and scoring read them several times."""
+    spark, folder = rows.sparkSession, new_run_folder(rows.sparkSession, "training")
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -66,8 +58,7 @@ def fare_regression(spark: SparkSession, tables_dir: str, last_train_month: str
     """Gradient-boosted trees learn the metered fare from distance, duration,
     hour, weekday and zones on months up to ``last_train_month`` and predict
     ``score_month``."""
-    feed = LandedFeed(spark, tables_dir)
-    trips_ = stored_evenly(ordinary_yellow_trips(feed), ["source_file", "file_row"], feed.raw("yellow").count())
+    trips_ = stored_once(ordinary_yellow_trips(LandedFeed(spark, tables_dir)))
     train = trips_.where(F.col("pickup_month") <= last_train_month)
     score = trips_.where(F.col("pickup_month") == score_month)
     steps = Pipeline(
@@ -76,7 +67,7 @@ def fare_regression(spark: SparkSession, tables_dir: str, last_train_month: str
             GBTRegressor(featuresCol="features", labelCol="fare_amount", lossType="absolute", maxIter=60, maxDepth=6, seed=7),
         ]
     )
-    # Counting each file as large as a whole task's share gives every part a task of its own.
+    # Counting each file as large as a whole task's share gives every stored part a task of its own.
     with scoped_conf(spark, "spark.sql.files.openCostInBytes", "128m"):
         model = steps.fit(train)
     return model.transform(score).select("source_file", "file_row", F.col("prediction").alias("predicted_fare"))
